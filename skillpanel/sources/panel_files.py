@@ -28,6 +28,10 @@ TSV_WRITE = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# Quoted empty fields ("") are read as this Unicode noncharacter, which never
+# occurs in interchanged text, and then mapped back to empty text, so an
+# empty value and a null (an unquoted empty field) stay distinct.
+EMPTY_MARKER = "\ufdd0"
 TSV_READ = {
     "sep": "\t",
     "header": "true",
@@ -37,6 +41,7 @@ TSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "emptyValue": EMPTY_MARKER,
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
@@ -93,11 +98,26 @@ def write_panel(table: DataFrame, path: str, schema: T.StructType, replace_years
     writer.options(**TSV_WRITE).partitionBy("t").csv(path)
 
 
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Map the empty-field marker of string columns back to empty text."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(EMPTY_MARKER), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read tab-separated tables written by this module, with a declared schema."""
+    return restore_empty_text(spark.read.options(**TSV_READ).schema(schema).csv(path))
+
+
 def read_panel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one panel back with its declared schema."""
     file_schema = T.StructType([f for f in schema.fields if f.name != "t"] + [T.StructField("t", T.IntegerType())])
-    df = spark.read.options(**TSV_READ).schema(file_schema).csv(path)
-    return df.select(*[f.name for f in schema.fields])
+    return read_tsv(spark, path, file_schema).select(*[f.name for f in schema.fields])
 
 
 def panel_folder(root: str, spec: PanelSpec) -> str:

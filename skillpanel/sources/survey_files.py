@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skillpanel.operators.survey import PREPARED_SCHEMA
-from skillpanel.sources.panel_files import TSV_READ, TSV_WRITE
+from skillpanel.sources.panel_files import TSV_WRITE, read_tsv
 
 
 def write_prepared_oes(prepared: DataFrame, path: str) -> str:
@@ -16,4 +16,4 @@ def write_prepared_oes(prepared: DataFrame, path: str) -> str:
 
 def read_prepared_oes(spark: SparkSession, path: str) -> DataFrame:
     """Read the saved survey table with its declared schema."""
-    return spark.read.options(**TSV_READ).schema(PREPARED_SCHEMA).csv(path)
+    return read_tsv(spark, path, PREPARED_SCHEMA)
