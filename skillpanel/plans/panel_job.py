@@ -9,6 +9,7 @@ panels as tab-separated tables partitioned by year.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,14 @@ class PanelInputs:
     taxonomy: DataFrame | None = None
 
 
+# Version of the landed and written layouts; a new version never reuses
+# tables written under an older one.
+LAYOUT_VERSION = "2"
+
+
 def delivery_key(data_dir: str) -> str:
-    """A short stable name for a delivery folder, used for its landed tables."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A short stable name for a delivery folder, used for its written tables."""
+    return hashlib.sha1(f"{LAYOUT_VERSION}:{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
 
 
 def choose_archives(delivery: Delivery, spec: PanelSpec) -> DataFrame:
@@ -74,8 +80,11 @@ def land_inputs(
     if spec.rows_per_file is not None:
         posting_lines = head_per_archive(posting_lines, spec.rows_per_file)
         skill_lines = head_per_archive(skill_lines, spec.rows_per_file)
-    postings = land_postings(spark, posting_lines, chosen, f"{root}/postings", only_missing)
-    skills = land_skills(spark, skill_lines, chosen, f"{root}/skills", only_missing)
+    # The two landings are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        p = pool.submit(land_postings, spark, posting_lines, chosen, f"{root}/postings", only_missing)
+        s = pool.submit(land_skills, spark, skill_lines, chosen, f"{root}/skills", only_missing)
+        postings, skills = p.result(), s.result()
     # The landed folders may hold other months from earlier runs; keep the
     # chosen ones (at most one row per month, so the filter is broadcast and
     # prunes period folders).
@@ -135,11 +144,17 @@ def run_panel_job(
     out_root: str,
     inputs: PanelInputs | None = None,
 ) -> DataFrame:
-    """Build and write all eight panels; return them stacked, read back."""
+    """Build and write all eight panels; return them stacked, read back.
+
+    The chosen months are landed once per delivery: months already landed
+    are not read again.
+    """
     inputs = inputs or PanelInputs()
     delivery = Delivery(spark, data_dir)
     chosen = choose_archives(delivery, spec)
-    postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir)
+    # Months already landed from this delivery are reused; refresh_year
+    # re-lands a year whose files changed.
+    postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir, only_missing=True)
     fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}")
     has_oes = inputs.oes is not None
     tables = pipeline.build_panels(fact, spec, has_oes)

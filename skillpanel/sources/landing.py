@@ -39,8 +39,15 @@ def land_by_period(
     if only_missing:
         done = landed_periods(spark, path)
         if done is not None:
+            # At most one row per calendar month: safe to bring to the driver.
             todo = chosen.where(F.col("dataset") == dataset).join(done, ["t", "m"], "left_anti")
-            chosen = chosen.join(todo.select("t", "m"), ["t", "m"], "left_semi")
+            missing = [(r.t, r.m) for r in todo.select("t", "m").collect()]
+            if not missing:
+                return
+            wanted = F.lit(False)
+            for t, m in missing:
+                wanted = wanted | ((F.col("t") == t) & (F.col("m") == m))
+            chosen = chosen.where(wanted)
     rows = build(chosen)
     (
         rows.write.mode("overwrite")

@@ -8,6 +8,7 @@ trimming, quotes doubled, empty text quoted so it stays distinct from null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,10 +132,19 @@ def write_panels(
     schemas: dict[str, T.StructType],
     replace_years_only: bool = False,
 ) -> str:
-    """Write the eight panels below ``root/<dims>_<grain>``; returns that folder."""
+    """Write the eight panels below ``root/<dims>_<grain>``; returns that folder.
+
+    The eight writes are independent jobs over the same fact, submitted
+    together so they share the executors instead of queueing one by one.
+    """
     folder = panel_folder(root, spec)
-    for name in PANEL_NAMES:
-        write_panel(tables[name], f"{folder}/{name}", schemas[name], replace_years_only)
+    with ThreadPoolExecutor(max_workers=len(PANEL_NAMES)) as pool:
+        futures = [
+            pool.submit(write_panel, tables[name], f"{folder}/{name}", schemas[name], replace_years_only)
+            for name in PANEL_NAMES
+        ]
+        for f in futures:
+            f.result()
     return folder
 
 
