@@ -65,6 +65,7 @@ def hold_out_errors(spark: SparkSession, data_dir: str, predictions: DataFrame)
         .join(cell, ["soc", "t"], "left")
         .withColumn("_base", F.coalesce(F.col("_cell"), overall))
     )
+
     def rel(c: str) -> F.Column:
         return F.abs(F.col(c) - F.col("wage_a")) / F.abs(F.col("wage_a"))
 
