@@ -24,11 +24,20 @@ def skill_share_by_group(fact: DataFrame, group: tuple[str, ...] = ("soc2", "t")
     )
 
 
-def skill_growth_yoy(fact: DataFrame) -> DataFrame:
-    """Posting-weighted demand per (t, s) and its change from the year before."""
-    weight = fact.groupBy("t", "s").agg(F.sum(F.try_divide(F.lit(1.0), F.col("s_n"))).alias("weight"))
-    prev = weight.select((F.col("t") + 1).alias("t"), "s", F.col("weight").alias("prev_weight"))
-    return weight.join(prev, ["t", "s"], "left").withColumn(
+def skill_growth_yoy(fact: DataFrame, level: str = "s") -> DataFrame:
+    """Posting-weighted demand per (t, level key) and its change from the year before.
+
+    ``level`` is 's' (skills), 'sc' (clusters) or 'scf' (families); weights
+    sum 1 / breadth of that level over fact rows with a non-null key.
+    """
+    breadth = f"{level}_n"
+    weight = (
+        fact.where(F.col(level).isNotNull())
+        .groupBy("t", level)
+        .agg(F.sum(F.try_divide(F.lit(1.0), F.col(breadth))).alias("weight"))
+    )
+    prev = weight.select((F.col("t") + 1).alias("t"), level, F.col("weight").alias("prev_weight"))
+    return weight.join(prev, ["t", level], "left").withColumn(
         "growth", F.col("weight") / F.col("prev_weight") - 1
     )
 

@@ -506,5 +506,22 @@ def skill_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.skill_growth_yoy(fact_of(spark, data_dir)).select("t", "s", "weight", "prev_weight", "growth")
 
 
+def cluster_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of posting-weighted demand per skill cluster and family.
+
+    Returns (level, item, t, weight, prev_weight, growth) with level 'sc' or
+    'scf'; weights sum 1 / sc_n (or 1 / scf_n) over fact rows, as the
+    cluster and family weight panels do.
+    """
+    fact = fact_of(spark, data_dir)
+    parts = [
+        analysis.skill_growth_yoy(fact, level).select(
+            F.lit(level).alias("level"), F.col(level).alias("item"), "t", "weight", "prev_weight", "growth"
+        )
+        for level in ("sc", "scf")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def occupation_skill_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.occupation_skill_tfidf(fact_of(spark, data_dir))

@@ -519,6 +519,17 @@ SELECT w.t, w.s, w.weight, p.weight AS prev_weight, w.weight / p.weight - 1 AS g
 FROM (SELECT t, s, sum(1.0 / s_n) AS weight FROM fact GROUP BY t, s) w
 LEFT JOIN (SELECT t, s, sum(1.0 / s_n) AS weight FROM fact GROUP BY t, s) p ON p.t = w.t - 1 AND p.s = w.s"""
 )
+CLUSTER_GROWTH_YOY = _q(
+    """
+SELECT w.level, w.item, w.t, w.weight, p.weight AS prev_weight, w.weight / p.weight - 1 AS growth
+FROM (SELECT 'sc' AS level, sc AS item, t, sum(1.0 / sc_n) AS weight FROM fact WHERE sc IS NOT NULL GROUP BY sc, t
+      UNION ALL
+      SELECT 'scf', scf, t, sum(1.0 / scf_n) FROM fact WHERE scf IS NOT NULL GROUP BY scf, t) w
+LEFT JOIN (SELECT 'sc' AS level, sc AS item, t, sum(1.0 / sc_n) AS weight FROM fact WHERE sc IS NOT NULL GROUP BY sc, t
+           UNION ALL
+           SELECT 'scf', scf, t, sum(1.0 / scf_n) FROM fact WHERE scf IS NOT NULL GROUP BY scf, t) p
+  ON p.level = w.level AND p.item = w.item AND p.t = w.t - 1"""
+)
 OCCUPATION_SKILL_TFIDF = _q(
     """
 SELECT soc6, s, n, tf, idf, tf * idf AS tfidf FROM (

@@ -14,7 +14,7 @@ SMALL = [
     "employer_names_normalized", "skills_with_taxonomy", "taxonomy_coverage",
     "skill_counts", "cluster_counts", "family_counts", "skill_weights", "cluster_weights", "family_weights",
     "cell_summary", "year_summary", "skill_demand", "top_skills_per_cell", "ordered_skill_counts",
-    "normalized_employer_skill_counts", "skill_share_by_occupation", "skill_growth_yoy", "occupation_skill_tfidf",
+    "normalized_employer_skill_counts", "skill_share_by_occupation", "skill_growth_yoy", "cluster_growth_yoy", "occupation_skill_tfidf",
     "oes_detail_rows", "oes_drop_suppressed", "oes_refresh", "oes_coverage", "postings_with_oes_wages",
     "advertised_wages", "cell_wage_summary", "year_wage_summary", "postings_with_predictions",
     "skill_wage_means", "predicted_vs_advertised_wages", "oes_vs_advertised_wages",
