@@ -42,6 +42,35 @@ def skill_growth_yoy(fact: DataFrame, level: str = "s") -> DataFrame:
     )
 
 
+def level_growth_yoy(fact: DataFrame, levels: tuple[str, ...] = ("sc", "scf")) -> DataFrame:
+    """Year-over-year change of posting-weighted demand for several hierarchy levels.
+
+    Each fact row is expanded into one entry per level (its key and breadth),
+    so all levels come from a single pass over the fact and one aggregate.
+    Returns (level, item, t, weight, prev_weight, growth).
+    """
+    entries = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(lv).alias("level"), F.col(lv).alias("item"), F.col(f"{lv}_n").alias("breadth"))
+                for lv in levels
+            ]
+        )
+    ).alias("e")
+    expanded = fact.select("t", entries).select("t", "e.level", "e.item", "e.breadth")
+    weight = (
+        expanded.where(F.col("item").isNotNull())
+        .groupBy("level", "item", "t")
+        .agg(F.sum(F.try_divide(F.lit(1.0), F.col("breadth"))).alias("weight"))
+    )
+    prev = weight.select("level", "item", (F.col("t") + 1).alias("t"), F.col("weight").alias("prev_weight"))
+    return (
+        weight.join(prev, ["level", "item", "t"], "left")
+        .withColumn("growth", F.col("weight") / F.col("prev_weight") - 1)
+        .select("level", "item", "t", "weight", "prev_weight", "growth")
+    )
+
+
 def occupation_skill_tfidf(fact: DataFrame, doc: str = "soc6", term: str = "s") -> DataFrame:
     """How specific each skill is to each occupation.
 

@@ -513,14 +513,7 @@ def cluster_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     'scf'; weights sum 1 / sc_n (or 1 / scf_n) over fact rows, as the
     cluster and family weight panels do.
     """
-    fact = fact_of(spark, data_dir)
-    parts = [
-        analysis.skill_growth_yoy(fact, level).select(
-            F.lit(level).alias("level"), F.col(level).alias("item"), "t", "weight", "prev_weight", "growth"
-        )
-        for level in ("sc", "scf")
-    ]
-    return parts[0].unionByName(parts[1])
+    return analysis.level_growth_yoy(fact_of(spark, data_dir), ("sc", "scf"))
 
 
 def occupation_skill_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
