@@ -29,21 +29,42 @@ from skillpanel.llm.corpus import running_total, table, whole_text
 CAPACITY = 4096
 END_ID = 1
 # A task keeps the ids of this many different words at most, then starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 
 class _WordIds(dict):
-    """The ids of words as little-endian 32-bit numbers, looked up once for each word."""
+    """The ids of words as little-endian 32-bit numbers, looked up once for each word.
+
+    Plain words, with a comma or full stop at most, are tokenised as one text,
+    which is far cheaper than call by call; the tokenizer marks where a word ends.
+    """
 
     def __init__(self, file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(file)
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def learn(self, words: set[str]) -> None:
         if len(self) > KNOWN_WORDS:
             self.clear()
         new = [w for w in words if w not in self]
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(made.ids, dtype="<u4").tobytes()
+        plain = [w for w in new if w.isalpha() or w[-1] in ",." and w[:-1].isalpha()]
+        made = self._encode([" ".join(plain)])[0]
+        stops = np.flatnonzero(self.ends[made]) + 1
+        last = np.cumsum([1 if w.isalpha() else 2 for w in plain], dtype=int) - 1
+        if len(plain) and len(stops) == last[-1] + 1:
+            data, start = made.tobytes(), 0
+            for word, stop in zip(plain, (4 * stops[last]).tolist(), strict=True):
+                self[word] = data[start:stop]
+                start = stop
+        rest = [w for w in new if w not in self]
+        self.update(zip(rest, (ids.tobytes() for ids in self._encode(rest)), strict=True))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text: str = "text") -> DataFrame:
@@ -56,7 +77,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     to the other columns, which replace columns of the same names.
     """
     rest = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
-    kinds = [f for f in docs.select(*rest).schema]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordIds(tokenizer_file)
@@ -73,8 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                 out = part.drop(columns="_text").iloc[row].reset_index(drop=True)
                 yield out.assign(piece=number, start=number * capacity, length=[len(p) // 4 for p in pieces], ids=pieces)
 
-    schema = docs.select(*rest, F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("ids")).schema
-    assert len(schema) == len(kinds) + 4
+    schema = docs.select(*rest).schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
     return docs.select(*rest, whole_text(text).alias("_text")).mapInPandas(cut, schema)
 
 
