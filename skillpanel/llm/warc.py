@@ -145,7 +145,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     rows.append({"archive": path, "problem": f"not readable from here on: {error}"})
             yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return archives.select("archive").mapInPandas(read, RECORD_SCHEMA)
+    # A number of its own keeps Spark from joining the short list into one task.
+    return archives.select("archive").repartition(max(1, archives.count())).mapInPandas(read, RECORD_SCHEMA)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -216,8 +217,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = job_folder(spark, "archives", uuid.uuid4().hex)
     archives = archive_pages(table(spark, data_dir, "pages"), folder)
-    # One task for each archive, as archives are few and large.
-    read = read_archives(archives.repartition("archive"))
+    read = read_archives(archives)
 
     def page(record_id: str):
         return F.expr(f"try_cast(substring({record_id}, 10) AS bigint)")
