@@ -70,10 +70,10 @@ def land_inputs(
     chosen: DataFrame,
     spec: PanelSpec,
     data_dir: str,
-    only_missing: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Land the chosen months' postings and skills; return the landed rows of
-    exactly those months."""
+    exactly those months. Stops if a chosen month lacks its skills archive."""
+    cat.check_skills_present(chosen)
     tag = delivery_key(data_dir) + ("" if spec.rows_per_file is None else f"_head{spec.rows_per_file}")
     root = job_folder(spark, "landed", tag)
     posting_lines, skill_lines = delivery.posting_lines(), delivery.skill_lines()
@@ -82,8 +82,8 @@ def land_inputs(
         skill_lines = head_per_archive(skill_lines, spec.rows_per_file)
     # The two landings are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        p = pool.submit(land_postings, spark, posting_lines, chosen, f"{root}/postings", only_missing)
-        s = pool.submit(land_skills, spark, skill_lines, chosen, f"{root}/skills", only_missing)
+        p = pool.submit(land_postings, spark, posting_lines, chosen, f"{root}/postings")
+        s = pool.submit(land_skills, spark, skill_lines, chosen, f"{root}/skills")
         postings, skills = p.result(), s.result()
     # The landed folders may hold other months from earlier runs; keep the
     # chosen ones (at most one row per month, so the filter is broadcast and
@@ -146,15 +146,13 @@ def run_panel_job(
 ) -> DataFrame:
     """Build and write all eight panels; return them stacked, read back.
 
-    The chosen months are landed once per delivery: months already landed
-    are not read again.
+    The chosen months are landed afresh on every run, so files that changed in
+    place since the last run count as they are now.
     """
     inputs = inputs or PanelInputs()
     delivery = Delivery(spark, data_dir)
     chosen = choose_archives(delivery, spec)
-    # Months already landed from this delivery are reused; refresh_year
-    # re-lands a year whose files changed.
-    postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir, only_missing=True)
+    postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir)
     fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}")
     has_oes = inputs.oes is not None
     tables = pipeline.build_panels(fact, spec, has_oes)
@@ -199,35 +197,24 @@ def resumable_panel_job(
     out_root: str,
     inputs: PanelInputs | None = None,
 ) -> DataFrame:
-    """The panel job committed one year at a time.
+    """The panel job done and committed one year at a time.
 
-    Each year's eight panels are written with dynamic partition overwrite and
-    then marked committed. A rerun skips committed years and rebuilds the
-    others, replacing any partial files a stop left behind; readers only see
-    committed years. Landing skips months already landed.
+    Each year is landed, built, written and marked committed before the next one
+    starts, so a stop loses at most the year in progress. A rerun skips
+    committed years and replaces any partial files of the others; readers only
+    see committed years.
     """
-    inputs = inputs or PanelInputs()
-    delivery = Delivery(spark, data_dir)
-    chosen = choose_archives(delivery, spec)
+    chosen = choose_archives(Delivery(spark, data_dir), spec)
+    cat.check_skills_present(chosen)
     folder = panel_files.panel_folder(out_root, spec)
     done = set(panel_files.committed_years(spark, folder))
     # The chosen years are a handful of calendar years: safe to list.
     years = sorted(r.t for r in chosen.select("t").distinct().collect())
-    postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir, only_missing=True)
-    fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}")
-    has_oes = inputs.oes is not None
-    schemas = panel_schemas(spec, fact, has_oes)
     for year in years:
-        if year in done:
-            continue
-        year_fact = fact.where(F.col("t") == year)
-        tables = pipeline.build_panels(year_fact, spec, has_oes)
-        panel_files.write_panels(tables, out_root, spec, schemas, replace_years_only=True)
-        panel_files.commit_year(spark, folder, year)
-    committed = panel_files.committed_years(spark, folder)
-    return stacked_from_folder(
-        spark, folder, spec, schemas, pipeline.dim_types(fact, spec), [y for y in committed if y in years]
-    )
+        if year not in done:
+            refresh_year(spark, data_dir, spec, out_root, year, inputs)
+    stacked = reload_panels(spark, folder, spec, posting_dim_types(spec), inputs is not None and inputs.oes is not None)
+    return stacked.where(F.col("t").isin([y for y in panel_files.committed_years(spark, folder) if y in years]))
 
 
 def reload_panels(

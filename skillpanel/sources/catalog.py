@@ -108,7 +108,7 @@ def check_skills_present(chosen: DataFrame) -> None:
     """
     posting_months = chosen.where(F.col("dataset") == POSTINGS_DATASET).select("t", "m")
     skill_months = chosen.where(F.col("dataset") == SKILLS_DATASET).select("t", "m")
-    missing = posting_months.join(skill_months, ["t", "m"], "left_anti").orderBy("t", "m").limit(20).collect()
+    missing = posting_months.join(skill_months, ["t", "m"], "left_anti").orderBy("t", "m").collect()
     if missing:
         periods = ", ".join(f"{r.t:04d}-{r.m:02d}" for r in missing)
         raise MissingSkillsArchive(f"no skills archive for chosen month(s): {periods}")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# True in the one row of each landed period that is no line of a file.
+MARKER = "_landed"
+
 
 def landed_periods(spark: SparkSession, path: str) -> DataFrame | None:
     """Periods (t, m) already present in a landed table, or None if there is none.
@@ -33,7 +36,9 @@ def land_by_period(
 
     Dynamic partition overwrite replaces exactly the periods the run writes and
     leaves every other period in place; the commit moves whole period folders,
-    so a stopped run leaves no partial period behind. With ``only_missing``,
+    so a stopped run leaves no partial period behind. Every chosen period also gets
+    one marker row, which readers skip: a period that has no lines any more is
+    then overwritten too, instead of keeping its old rows. With ``only_missing``,
     periods already landed are left out of ``chosen`` before building.
     """
     if only_missing:
@@ -48,7 +53,8 @@ def land_by_period(
             for t, m in missing:
                 wanted = wanted | ((F.col("t") == t) & (F.col("m") == m))
             chosen = chosen.where(wanted)
-    rows = build(chosen)
+    markers = chosen.where(F.col("dataset") == dataset).select("t", "m", F.lit(True).alias(MARKER)).distinct()
+    rows = build(chosen).unionByName(markers, allowMissingColumns=True)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -59,5 +65,6 @@ def land_by_period(
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a landed table back with its declared schema and column order."""
-    df = spark.read.schema(schema).parquet(path)
+    stored = T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType())])
+    df = spark.read.schema(stored).parquet(path).where(F.col(MARKER).isNull())
     return df.select(*[f.name for f in schema.fields])
