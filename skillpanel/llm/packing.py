@@ -14,9 +14,13 @@ its length and its number among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
+import struct
+import unicodedata
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,65 +32,90 @@ from skillpanel.llm.corpus import running_total, table, whole_text
 
 CAPACITY = 4096
 END_ID = 1
-# A task keeps the ids of this many different words at most, then starts anew.
-KNOWN_WORDS = 150_000
+# A Python worker keeps the ids of this many different words at most, then starts anew.
+KNOWN_WORDS = 500_000
+
+# Marks that are tokens of their own behind a letter or digit, whatever comes before.
+MARKS = ".,;:!?%#&*$+-=/_~^@()[]{}\""
+# Python splits at these characters; for tokenizers they are no white space.
+_NO_SPACE = re.compile("[\x1c-\x1f]")
+_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# Byte-level vocabularies write bytes without a visible character of their own as U+0100 and up.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class _WordIds(dict):
-    """The ids of words as little-endian 32-bit numbers, looked up once for each word.
+    """The ids of words as little-endian 32-bit numbers, each worked out when first met.
 
-    Plain words, with a comma or full stop at most, are tokenised as one text,
-    which is far cheaper than call by call; the tokenizer marks where a word ends.
+    Cutting a word into tokens costs far more than looking it up, so a word is
+    known in lower case and without the marks behind it, and put together from there.
     """
 
     def __init__(self, file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(file)
-        vocabulary = self.tokenizer.get_vocab()
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-
-    def learn(self, words: set[str]) -> None:
-        if len(self) > KNOWN_WORDS:
+        self.stems: dict[str, bytes] = {}
+
+    def text_ids(self, text: str) -> bytes:
+        words = _SPACE.split(text) if _NO_SPACE.search(text) else text.split()
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        # Some letters end in an accent of its own once normalised, which joins the marks.
+        last = stem[-1:] if stem.isascii() else unicodedata.normalize("NFC", stem.lower())[-1:]
+        if last.isalnum() and len(stem) < len(word):
+            ids = self._stem(stem) + self._stem(word[len(stem) :])
+        else:
+            ids = self._stem(word)
+        if len(self) >= KNOWN_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        plain = [w for w in new if w.isalpha() or w[-1] in ",." and w[:-1].isalpha()]
-        made = self._encode([" ".join(plain)])[0]
-        stops = np.flatnonzero(self.ends[made]) + 1
-        last = np.cumsum([1 if w.isalpha() else 2 for w in plain], dtype=int) - 1
-        if len(plain) and len(stops) == last[-1] + 1:
-            data, start = made.tobytes(), 0
-            for word, stop in zip(plain, (4 * stops[last]).tolist(), strict=True):
-                self[word] = data[start:stop]
-                start = stop
-        rest = [w for w in new if w not in self]
-        self.update(zip(rest, (ids.tobytes() for ids in self._encode(rest)), strict=True))
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self[word] = ids
+        return ids
+
+    def _stem(self, stem: str) -> bytes:
+        known = self.stems.get(stem)
+        if known is None:
+            plain = stem
+            if stem.isalpha() and max(stem) < "\u0250":  # Latin letters: nothing to part first
+                plain = unicodedata.normalize("NFC", stem).lower()
+            if plain != stem and plain.isalpha():
+                return self._stem(plain)
+            if len(self.stems) >= KNOWN_WORDS:
+                self.stems.clear()
+            if plain.isalpha() and max(plain) < "\u0250":
+                ids = [token.id for token in self.tokenizer.model.tokenize(plain.encode().decode("latin-1").translate(_BYTE_SIGNS))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([stem], add_special_tokens=False)[0].ids
+            known = self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
+        return known
+
+
+@cache
+def _known_words(file: str) -> _WordIds:
+    """The words that this Python worker knows already from its earlier tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    return _WordIds(file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text: str = "text") -> DataFrame:
     """Tokenise whole texts and cut those of more than ``capacity`` tokens.
 
-    ``tokenizer_file`` is a tokenizers file, readable on every executor, whose
-    tokens never reach across white space; each different word is then
-    tokenised once per task. Every text ends in ``END_ID``; null counts as empty. Adds
+    ``tokenizer_file`` is a byte-level tokenizers file, readable on every executor, that
+    lower-cases text and whose tokens never reach across white space or from a
+    letter into a mark. Every text ends in ``END_ID``; null counts as empty. Adds
     piece (from 0), start (ids before it), length and ids (32-bit little-endian)
     to the other columns, which replace columns of the same names.
     """
     rest = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _WordIds(tokenizer_file)
+        known = _known_words(tokenizer_file)
         end, size = np.array([END_ID], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
-                texts = [t.split() for t in part["_text"]]
-                known.learn(set().union(*texts))
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
+                ids = [known.text_ids(t) + end for t in part["_text"]]
                 row = np.repeat(np.arange(len(ids)), [-(-len(i) // size) for i in ids])
                 pieces = [i[k : k + size] for i in ids for k in range(0, len(i), size)]
                 number = np.arange(len(row)) - np.searchsorted(row, row)

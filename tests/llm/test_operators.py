@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from skillpanel.llm import exact_dedup, fingerprints, licenses, mixing, packing, quality, repeats, sharding, simhash, warc
 
@@ -94,6 +95,17 @@ def test_packing_keeps_every_token_once(spark, folder):
         assert one["offset"].tolist() == [0, *ends[:-1]] and ends[-1] <= packing.CAPACITY
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    tokenizer = Tokenizer.from_file(packing.tokenizer_path())
+    texts = [
+        "", "The end.", "It's HERS, isn't it?", "a.b,c;;; x\x1cy \x1f z\x85w", "Été, CAFE\u0301! ΟΔΟΣ, İ. x\u0301, ½. 12,5% a_b --",
+        "<|endoftext|>, <|ENDOFTEXT|>. x<|endoftext|>", "'s 'll, don't.", "日本語。 5%%% \u3000 ok",
+    ]
+    for text in texts:
+        wanted = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packing._known_words(packing.tokenizer_path()).text_ids(text), "<u4").tolist() == wanted, text
+
+
 def test_repeated_passages_match_brute_force(docs):
     words = {i: (t or "").split() for i, t, *_ in rows()}
     at = {}
