@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpanel.functions import normalize_employer, null_if_missing, null_if_sentinel
-from skillpanel.operators import analysis, cleaning, moments, panels, skills, survey, wages
+from skillpanel.operators import analysis, cleaning, demand, moments, panels, skills, survey, wages
 from skillpanel.plans import panel_job, pipeline
 from skillpanel.plans.panel_job import PanelInputs
 from skillpanel.sources import catalog as cat
 from skillpanel.sources.delivery import Delivery
 from skillpanel.sources.postings import conform_postings, land_postings
+from skillpanel.sources import redelivery
 from skillpanel.sources.skills import conform_skills, land_skills
 from skillpanel.sources.survey_files import read_prepared_oes, write_prepared_oes
+from skillpanel.sources.zipped_delivery import land_archives
 from skillpanel.spec import PanelSpec
 from skillpanel.workspace import job_folder
 
@@ -114,6 +116,22 @@ def ingest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zipped_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the lines of newly arrived zip archives; return all that has landed."""
+    folder = job_folder(spark, "landed", panel_job.delivery_key(data_dir), "zipped")
+    postings, skill_rows = land_archives(spark, Delivery(spark, data_dir).zip_archives(), folder)
+    postings = postings.select(F.lit(cat.POSTINGS_DATASET).alias("dataset"), "*")
+    skill_rows = skill_rows.select(F.lit(cat.SKILLS_DATASET).alias("dataset"), "*")
+    return postings.unionByName(skill_rows, allowMissingColumns=True)
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corrected postings file changes against the one that jobs read."""
+    d = Delivery(spark, data_dir)
+    catalog = cat.catalog_archives(d.archive_listing())
+    return redelivery.redelivery_changes(d.posting_lines(), catalog, panel_job.choose_archives(d, DEFAULT))
+
+
 def read_predicted_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions_of(spark, data_dir)
 
@@ -308,6 +326,11 @@ def employer_skill_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel_job(spark, data_dir, "employer", PanelSpec(dims=("firm",)))
 
 
+def normalized_employer_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly panels by employer, with the spellings of one firm taken together."""
+    return _panel_job(spark, data_dir, "normalized_employer", PanelSpec(dims=("firm_norm",)))
+
+
 def county_skill_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel_job(spark, data_dir, "county", PanelSpec(dims=("fips",)))
 
@@ -518,3 +541,27 @@ def cluster_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_skill_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.occupation_skill_tfidf(fact_of(spark, data_dir))
+
+
+def related_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.related_occupations(occupation_skill_tfidf(spark, data_dir))
+
+
+def occupation_skill_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.occupation_skill_change(fact_of(spark, data_dir))
+
+
+def skill_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.skill_type_demand(fact_of(spark, data_dir), Delivery(spark, data_dir).taxonomy())
+
+
+def employment_weighted_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.employment_weighted_skill_demand(fact_of(spark, data_dir), prepared_oes(spark, data_dir))
+
+
+def employer_skill_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.employer_skill_concentration(normalized_employer_skill_counts(spark, data_dir))
+
+
+def skill_wage_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.skill_wage_premium(wages.advertised_wages(postings_of(spark, data_dir)), skills_of(spark, data_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillpanel.functions import normalize_employer
 from skillpanel.operators import cleaning, panels, skills, wages
 from skillpanel.spec import PanelSpec
 
@@ -28,7 +29,8 @@ def clean_postings(
 
     Advertised wages and predictions come first; then occupation ('soc' in a
     dim name), employer ('firm'), county ('fips'), survey wages, industry
-    ('naics') and occupation type ('occ_type'). A dim that matches no rule
+    ('naics') and occupation type ('occ_type'). The dim firm_norm is the
+    employer's name without legal forms. A dim that matches no rule
     (such as msa) filters nothing.
     """
     p = postings
@@ -40,6 +42,8 @@ def clean_postings(
         p = cleaning.exclude_soc(cleaning.soc_hierarchy(p), spec.exclude_soc2)
     if spec.uses("firm"):
         p = cleaning.require_firm(p)
+    if "firm_norm" in spec.dims:
+        p = p.withColumn("firm_norm", normalize_employer("firm"))
     if spec.uses("fips"):
         p = cleaning.require_fips(p)
     if oes is not None:

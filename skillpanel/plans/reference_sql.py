@@ -140,6 +140,7 @@ PRELUDE = "WITH " + _ctes()
 
 
 def _q(body: str, prelude: str = PRELUDE) -> str:
+    """A whole query; a body that starts with a comma adds tables of its own to the prelude."""
     return prelude + "\n" + body.strip() + "\n"
 
 
@@ -541,6 +542,73 @@ SELECT soc6, s, n, tf, idf, tf * idf AS tfidf FROM (
 )"""
 )
 
+EMPLOYER_SKILL_CONCENTRATION = _q(
+    f"""
+SELECT t, s, CAST(sum(n) AS BIGINT) AS mentions, CAST(count(*) AS BIGINT) AS employers,
+       CAST(sum(n) FILTER (WHERE place <= 5) AS BIGINT) AS top_mentions,
+       sum(n) FILTER (WHERE place <= 5) / sum(n) AS share
+FROM (SELECT *, row_number() OVER (PARTITION BY t, s ORDER BY n DESC) AS place
+      FROM ({NORMALIZED_EMPLOYER_SKILL_COUNTS}))
+GROUP BY t, s""",
+    "",
+)
+NORMALIZED_EMPLOYER_PANELS = _stacked(
+    ["firm_norm"], _fact_from(f"SELECT *, {_NORM.replace('employer', 'firm')} AS firm_norm FROM ip WHERE firm IS NOT NULL")
+)
+SKILL_TYPE_DEMAND = _q(
+    """
+SELECT *, weight / sum(weight) OVER (PARTITION BY naics3, soc6, t) AS share FROM (
+  SELECT naics3, soc6, t, coalesce(x.skill_type, 'unmatched') AS skill_type,
+         CAST(count(DISTINCT job_id) AS BIGINT) AS postings, sum(1.0 / s_n) AS weight
+  FROM fact f LEFT JOIN tax x ON f.s = x.skill GROUP BY ALL)"""
+)
+OCCUPATION_SKILL_CHANGE = _q(
+    """,
+w AS (SELECT soc6, t, s, sum(1.0 / s_n) AS w FROM fact GROUP BY ALL),
+sh AS (SELECT soc6, t, s, w / sum(w) OVER (PARTITION BY soc6, t) AS share FROM w),
+y AS (SELECT soc6, t, lag(t) OVER (PARTITION BY soc6 ORDER BY t) AS prev_t FROM (SELECT DISTINCT soc6, t FROM sh)),
+cur AS (SELECT sh.*, prev_t FROM sh JOIN y USING (soc6, t) WHERE prev_t IS NOT NULL),
+old AS (SELECT y.soc6, y.t, y.prev_t, sh.s, sh.share FROM y JOIN sh ON sh.soc6 = y.soc6 AND sh.t = y.prev_t)
+SELECT soc6, t, prev_t, round(sum(abs(coalesce(cur.share, 0) - coalesce(old.share, 0))) / 2, 9) AS change,
+       CAST(count(*) FILTER (WHERE old.share IS NULL) AS BIGINT) AS skills_gained,
+       CAST(count(*) FILTER (WHERE cur.share IS NULL) AS BIGINT) AS skills_lost
+FROM cur FULL JOIN old USING (soc6, t, prev_t, s) GROUP BY ALL"""
+)
+SKILL_WAGE_PREMIUM = _q(
+    """,
+p AS (SELECT row_number() OVER () AS id, t, m, job_id, soc, ln(wage_a) AS pay FROM adv WHERE soc IS NOT NULL AND wage_a > 0),
+h AS (SELECT DISTINCT p.id, soc, p.t, k.s, pay FROM p JOIN isk k ON p.t = k.t AND p.m = k.m AND p.job_id = k.job_id),
+c AS (SELECT DISTINCT soc, t, s FROM h),
+g AS (SELECT c.soc, c.t, c.s, avg(p.pay) FILTER (WHERE h.id IS NOT NULL) - avg(p.pay) FILTER (WHERE h.id IS NULL) AS gap, count(h.id) AS n
+      FROM c JOIN p ON p.soc = c.soc AND p.t = c.t LEFT JOIN h ON h.id = p.id AND h.s = c.s
+      GROUP BY ALL HAVING count(*) > count(h.id))
+SELECT s, round(sum(gap * n) / sum(n), 9) AS premium, CAST(sum(n) AS BIGINT) AS postings, CAST(count(*) AS BIGINT) AS cells
+FROM g GROUP BY s"""
+)
+EMPLOYMENT_WEIGHTED_SKILL_DEMAND = _q(
+    """,
+e AS (SELECT occ_code, year, sum(emp_share) AS e FROM oes_r GROUP BY ALL HAVING sum(emp_share) > 0),
+k AS (SELECT f.soc, f.t, f.s, f.job_id, e FROM fact f JOIN e ON f.soc = occ_code AND f.t = year),
+o AS (SELECT soc, t, e, count(DISTINCT job_id) AS n FROM k GROUP BY ALL),
+a AS (SELECT soc, t, s, count(DISTINCT job_id) AS n FROM k GROUP BY ALL)
+SELECT a.t, a.s, sum(o.e * a.n / o.n) / (SELECT sum(e) FROM o x WHERE x.t = a.t) AS demand,
+       (SELECT count(DISTINCT job_id) FROM k x WHERE x.t = a.t AND x.s = a.s)
+         / (SELECT count(DISTINCT job_id) FROM k x WHERE x.t = a.t) AS raw_share
+FROM a JOIN o ON a.soc = o.soc AND a.t = o.t GROUP BY a.t, a.s"""
+)
+RELATED_OCCUPATIONS = _q(
+    f"""
+WITH v AS MATERIALIZED ({OCCUPATION_SKILL_TFIDF}),
+q AS (SELECT soc6, sum(tfidf * tfidf) AS q FROM v GROUP BY soc6),
+r AS (SELECT a.soc6, b.soc6 AS related_soc6, round(sum(a.tfidf * b.tfidf) / sqrt(any_value(qa.q) * any_value(qb.q)), 9) AS similarity
+      FROM v a JOIN v b ON a.s = b.s AND a.soc6 <> b.soc6 JOIN q qa ON qa.soc6 = a.soc6 JOIN q qb ON qb.soc6 = b.soc6
+      WHERE qa.q > 0 AND qb.q > 0 GROUP BY ALL)
+SELECT soc6, CAST(row_number() OVER (PARTITION BY soc6 ORDER BY similarity DESC, related_soc6) AS INTEGER) AS rank,
+       related_soc6, similarity
+FROM r WHERE similarity > 0 QUALIFY rank <= 5""",
+    "",
+)
+
 # Streaming jobs end in the same tables as their batch counterparts.
 STREAMING_POSTING_INGEST = INGEST_POSTINGS
 STREAMING_SKILL_COUNTS = SKILL_COUNTS

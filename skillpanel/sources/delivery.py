@@ -12,6 +12,7 @@ PREDICTIONS_B = "wage_predictions_b"
 OES = "oes_national"
 TAXONOMY = "skill_taxonomy"
 ARCHIVE_LISTING = "archive_files"
+ZIP_ARCHIVES = "delivery_archives"
 
 
 class Delivery:
@@ -37,6 +38,9 @@ class Delivery:
     def archive_listing(self) -> DataFrame:
         return self.table(ARCHIVE_LISTING)
 
+    def zip_archives(self) -> DataFrame:
+        return self.table(ZIP_ARCHIVES)
+
     def oes(self) -> DataFrame:
         return self.table(OES)
 

@@ -88,12 +88,13 @@ def _number(lines: DataFrame, name: str, to: str) -> F.Column:
     return null_if_sentinel(F.col(name).cast(to))
 
 
-def conform_posting_lines(lines: DataFrame) -> DataFrame:
+def conform_posting_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed posting rows from raw posting lines that already carry t and m.
 
     Missing tokens become null on the raw value; the employer column is
     called ``firm``; NAICS codes become integers when the text is a whole
-    number; -999 numbers become null. Text keeps its exact spelling.
+    number; -999 numbers become null. Text keeps its exact spelling. Columns
+    named in ``keep`` come first, unchanged.
     """
     cols = {
         "job_id": _number(lines, "job_id", "bigint"),
@@ -107,7 +108,7 @@ def conform_posting_lines(lines: DataFrame) -> DataFrame:
         cols[c] = whole_number(null_if_missing(F.col(c).cast("string")))
     for c in NUMBER_COLUMNS:
         cols[c] = _number(lines, c, "double")
-    return lines.select(*[cols[c].alias(c) for c in POSTING_COLUMNS])
+    return lines.select(*keep, *[cols[c].alias(c) for c in POSTING_COLUMNS])
 
 
 def conform_postings(lines: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -31,26 +31,29 @@ SKILL_SCHEMA = T.StructType(
 SKILL_COLUMNS = tuple(f.name for f in SKILL_SCHEMA.fields)
 
 
-def conform_skill_lines(lines: DataFrame) -> DataFrame:
+def conform_skill_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Skill rows (job_id, t, m, s, sc, scf) from raw skill lines with t and m.
 
     Missing tokens and the -999 id become null on the raw value; lines without
     id or skill are dropped; control characters are deleted from the three
-    names. Null clusters and families stay.
+    names. Null clusters and families stay. Columns named in ``keep`` come first;
+    rows with a ``problem`` among them are no lines and always stay.
     """
     if isinstance(lines.schema["job_id"].dataType, T.StringType):
         job_id = null_if_sentinel(null_if_missing(F.col("job_id")).try_cast("bigint"))
     else:
         job_id = null_if_sentinel(F.col("job_id").cast("bigint"))
     skill = null_if_missing(F.col("skill").cast("string"))
+    whole = F.col("job_id").isNotNull() & F.col("s").isNotNull()
     return lines.select(
+        *keep,
         job_id.alias("job_id"),
         F.col("t").cast("int").alias("t"),
         F.col("m").cast("int").alias("m"),
         strip_control_chars(skill).alias("s"),
         strip_control_chars(null_if_missing(F.col("skill_cluster").cast("string"))).alias("sc"),
         strip_control_chars(null_if_missing(F.col("skill_cluster_family").cast("string"))).alias("scf"),
-    ).where(F.col("job_id").isNotNull() & F.col("s").isNotNull())
+    ).where(whole | F.col("problem").isNotNull() if "problem" in keep else whole)
 
 
 def conform_skills(lines: DataFrame, chosen: DataFrame) -> DataFrame:

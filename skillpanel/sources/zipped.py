@@ -32,25 +32,28 @@ def _open(uri: str):
 
 def _read_archive(uri: str, rename: dict[str, str], columns: list[str], rows_per_file: int | None):
     with _open(uri) as raw, zipfile.ZipFile(raw) as archive:
-        member = next(n for n in archive.namelist() if not n.endswith("/"))
-        with archive.open(member) as handle:
-            text = io.TextIOWrapper(handle, encoding="latin-1", newline="")
-            chunks = pd.read_csv(
-                text,
-                sep="\t",
-                dtype=str,
-                keep_default_na=False,
-                na_filter=False,
-                quoting=csv.QUOTE_MINIMAL,
-                chunksize=CHUNK_ROWS,
-                nrows=rows_per_file,
-            )
-            for chunk in chunks:
-                chunk = chunk.rename(columns=rename)
-                for c in columns:
-                    if c not in chunk.columns:
-                        chunk[c] = None
-                yield chunk[columns]
+        yield from member_lines(archive, rename, columns, rows_per_file)
+
+
+def member_lines(
+    archive: zipfile.ZipFile, rename: dict[str, str], columns: list[str], rows_per_file: int | None = None
+) -> Iterator[pd.DataFrame]:
+    """The lines of an archive's file as text, in chunks; columns it lacks are null."""
+    member = next(n for n in archive.namelist() if not n.endswith("/"))
+    with archive.open(member) as handle:
+        text = io.TextIOWrapper(handle, encoding="latin-1", newline="")
+        chunks = pd.read_csv(
+            text,
+            sep="\t",
+            dtype=str,
+            keep_default_na=False,
+            na_filter=False,
+            quoting=csv.QUOTE_MINIMAL,
+            chunksize=CHUNK_ROWS,
+            nrows=rows_per_file,
+        )
+        for chunk in chunks:
+            yield chunk.rename(columns=rename).reindex(columns=columns).astype(object)
 
 
 def read_zipped_lines(

@@ -18,12 +18,16 @@ SMALL = [
     "oes_detail_rows", "oes_drop_suppressed", "oes_refresh", "oes_coverage", "postings_with_oes_wages",
     "advertised_wages", "cell_wage_summary", "year_wage_summary", "postings_with_predictions",
     "skill_wage_means", "predicted_vs_advertised_wages", "oes_vs_advertised_wages",
+    "employer_skill_concentration", "skill_type_demand", "occupation_skill_change", "skill_wage_premium",
+    "employment_weighted_skill_demand", "related_occupations",
     "group_moments", "merge_moments", "finalize_moments", "running_moments",
 ]
 # ... and the written panel jobs, which take longer.
 PANEL_JOBS = [
     "yearly_skill_panels", "monthly_skill_panels", "occupation_type_panels", "employer_skill_panels",
     "oes_wage_panels", "advertised_wage_panels", "refresh_year_panels", "reload_panels",
+    "normalized_employer_panels", "occupation_skill_panels", "resume_yearly_panels", "county_skill_panels",
+    "sector_skill_panels", "metro_skill_panels", "social_skill_panels", "predicted_wage_panels",
 ]
 
 
