@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.joins import broadcast_if_small
@@ -89,24 +89,17 @@ def unmatched_postings_and_skills(postings: DataFrame, skills: DataFrame) -> Dat
     Every repeated row counts; a posting with a null id never matches.
     Months present in either input are listed, also when both counts are 0.
     """
-    p = postings.select(*POSTING_KEY)
-    s = skills.select(*POSTING_KEY)
-    lonely_postings = p.join(s, list(POSTING_KEY), "left_anti").groupBy("t", "m").agg(
-        F.count(F.lit(1)).alias("postings_without_skills")
-    )
-    lonely_skills = s.join(p, list(POSTING_KEY), "left_anti").groupBy("t", "m").agg(
-        F.count(F.lit(1)).alias("skills_without_posting")
-    )
-    periods = p.select("t", "m").union(s.select("t", "m")).distinct()
-    return (
-        periods.join(lonely_postings, ["t", "m"], "left")
-        .join(lonely_skills, ["t", "m"], "left")
-        .select(
-            "t",
-            "m",
-            F.coalesce("postings_without_skills", F.lit(0)).cast("long").alias("postings_without_skills"),
-            F.coalesce("skills_without_posting", F.lit(0)).cast("long").alias("skills_without_posting"),
-        )
+    p = postings.select(*POSTING_KEY, F.lit(1).alias("p"), F.lit(0).alias("s"))
+    s = skills.select(*POSTING_KEY, F.lit(0).alias("p"), F.lit(1).alias("s"))
+    # One pass over each table: rows are counted by posting, then by month.
+    keys = p.union(s).groupBy(*POSTING_KEY).agg(F.sum("p").alias("p"), F.sum("s").alias("s"))
+    no_id = F.col("job_id").isNull()
+
+    def alone(rows: str, others: str) -> Column:
+        return F.sum(F.when(no_id | (F.col(others) == 0), F.col(rows)).otherwise(0)).cast("long")
+
+    return keys.groupBy("t", "m").agg(
+        alone("p", "s").alias("postings_without_skills"), alone("s", "p").alias("skills_without_posting")
     )
 
 

@@ -46,7 +46,7 @@ def check_survey_years(raw: DataFrame) -> None:
 
     At most a handful of distinct years exist, so they are safe to collect.
     """
-    bad = raw.where(~F.col("year").isin(*SURVEY_YEARS)).select("year").distinct().limit(20).collect()
+    bad = raw.where(~F.col("year").isin(*SURVEY_YEARS)).select("year").distinct().collect()
     if bad:
         years = ", ".join(str(r.year) for r in sorted(bad, key=lambda r: (r.year is None, r.year)))
         raise UnknownSurveyYear(f"survey layout unknown for year(s): {years}")

@@ -60,10 +60,9 @@ def posting_features(postings: DataFrame, skill_rows: DataFrame | None = None) -
 
 def wage_pipeline(reg_param: float, use_skills: bool = False) -> Pipeline:
     filled = [f"{c}_f" for c in CATEGORICAL]
-    indexers = [
-        StringIndexer(inputCol=f, outputCol=f"{f}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for f in filled
-    ]
+    indexer = StringIndexer(
+        inputCols=filled, outputCols=[f"{f}_i" for f in filled], handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{f}_i" for f in filled], outputCols=[f"{f}_v" for f in filled], handleInvalid="keep"
     )
@@ -83,7 +82,7 @@ def wage_pipeline(reg_param: float, use_skills: bool = False) -> Pipeline:
         standardization=False,
         maxIter=50,
     )
-    return Pipeline(stages=[*indexers, encoder, skills, scale, assemble, regression])
+    return Pipeline(stages=[indexer, encoder, skills, scale, assemble, regression])
 
 
 def _prepare(features: DataFrame) -> DataFrame:
@@ -96,18 +95,19 @@ def fit_wage_model(
 ) -> PipelineModel:
     """Fit on labelled postings: ``labels`` has the posting key and wage_a.
 
-    Labels outside the 1st-99th percentile range are left out of training,
-    so absurd advertised pay does not pull the fit.
+    Every positive wage counts. The logarithm keeps absurd advertised pay from
+    pulling the fit far.
     """
-    positive = labels.where(F.col("wage_a") > 0)
-    lo, hi = positive.approxQuantile("wage_a", [0.01, 0.99], 0.001)
     train = (
-        positive.where(F.col("wage_a").between(lo, hi))
+        labels.where(F.col("wage_a") > 0)
         .join(features, list(POSTING_KEY), "inner")
         .withColumn("label", F.ln("wage_a"))
     )
-    n_train = train.count()
-    return wage_pipeline(shrink_rows / max(n_train, 1), use_skills).fit(_prepare(train))
+    train = _prepare(train).persist()  # read by the count, the indexers and the regression
+    try:
+        return wage_pipeline(shrink_rows / max(train.count(), 1), use_skills).fit(train)
+    finally:
+        train.unpersist()
 
 
 def predict_wages(model: PipelineModel, features: DataFrame) -> DataFrame:

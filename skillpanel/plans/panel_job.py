@@ -78,6 +78,9 @@ def land_inputs(
     root = job_folder(spark, "landed", tag)
     posting_lines, skill_lines = delivery.posting_lines(), delivery.skill_lines()
     if spec.rows_per_file is not None:
+        # Only the chosen archives are ranked; there are at most two for each month.
+        wanted = F.broadcast(chosen.select(F.col("path").alias("archive")))
+        posting_lines, skill_lines = (x.join(wanted, "archive", "left_semi") for x in (posting_lines, skill_lines))
         posting_lines = head_per_archive(posting_lines, spec.rows_per_file)
         skill_lines = head_per_archive(skill_lines, spec.rows_per_file)
     # The two landings are independent jobs; run them side by side.

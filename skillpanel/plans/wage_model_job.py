@@ -30,7 +30,7 @@ def _features(spark: SparkSession, data_dir: str, use_skills: bool) -> DataFrame
     return wage_model.posting_features(jobs.postings_of(spark, data_dir), skills)
 
 
-def train_and_save(spark: SparkSession, data_dir: str, use_skills: bool = False) -> str:
+def train_and_save(spark: SparkSession, data_dir: str, use_skills: bool = True) -> str:
     """Fit the wage model on training labels and save it; returns its path."""
     features = _features(spark, data_dir, use_skills)
     model = wage_model.fit_wage_model(features, training_labels(spark, data_dir), use_skills=use_skills)
@@ -43,7 +43,7 @@ def predict_posting_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (outside the hold-out), save, reload and score every posting."""
     path = train_and_save(spark, data_dir)
     model = PipelineModel.load(path)
-    return wage_model.predict_wages(model, _features(spark, data_dir, use_skills=False))
+    return wage_model.predict_wages(model, _features(spark, data_dir, use_skills=True))
 
 
 def hold_out_errors(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:

@@ -66,9 +66,10 @@ def changes(postings: DataFrame, skills: DataFrame, chosen: DataFrame) -> DataFr
 def apply_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Fold one micro-batch into the stored rows and count increments."""
     spark = batch.sparkSession
-    rows = batch.withColumn("batch", F.lit(int(batch_id)))
+    rows = batch.withColumn("batch", F.lit(int(batch_id))).persist()  # written in two parts
     _write_batch(rows.where(F.col("kind") == "p").select(*KEY, "naics3", "soc6", "batch"), f"{state_root}/postings")
     _write_batch(rows.where(F.col("kind") == "s").select(*KEY, "s", "batch"), f"{state_root}/skills")
+    rows.unpersist()
 
     all_p = _read(spark, f"{state_root}/postings")
     all_s = _read(spark, f"{state_root}/skills")

@@ -43,15 +43,14 @@ SKILL_LINE_SCHEMA = T.StructType(
 
 
 def line_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Lines as they land: every new Parquet file in ``folder`` is read once.
 
-    ``files_per_batch`` caps the files per micro-batch, so a backlog is
-    worked off in bounded batches.
+    A micro-batch takes all files that wait, so a backlog uses the whole
+    cluster; ``files_per_batch`` bounds it where memory or latency asks for that.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -35,7 +35,7 @@ def start_wage_moments(
     """Start the stream; the current states are written to ``out_path``."""
 
     def publish(states: DataFrame, batch_id: int) -> None:
-        states.coalesce(1).write.mode("overwrite").parquet(out_path)
+        states.write.mode("overwrite").parquet(out_path)
 
     writer = (
         wage_states(lines, chosen)

@@ -3,11 +3,14 @@
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from skillpanel.operators.survey import UnknownSurveyYear, prepare_oes
 from skillpanel.plans import jobs
 from skillpanel.sources.delivery import Delivery
 from skillpanel.sources.redelivery import redelivery_changes
+from skillpanel.sources.survey_files import add_survey_year
 from skillpanel.sources.zipped_delivery import land_archives, unreadable_archives
 
 
@@ -55,3 +58,13 @@ def test_corrected_file_against_its_original(spark, small):
     assert {r.path: tuple(r)[3:] for r in got.collect()} == {
         "fix": (1, 1, 1, len(ids) - 2), "without lines": (0, len(ids), 0, 0),
     }
+
+
+def test_survey_years_are_added_one_by_one(spark, small, scratch):
+    raw = Delivery(spark, small).oes()
+    for year in (2018, 2011, 2018):  # either layout, any order, one year twice
+        saved = add_survey_year(spark, raw.where(F.col("year") == year), year, scratch)
+    wanted = prepare_oes(raw).where(F.col("year").isin(2011, 2018))
+    assert saved.count() == wanted.count() > 0 and saved.exceptAll(wanted).isEmpty()
+    with pytest.raises(UnknownSurveyYear):
+        add_survey_year(spark, raw.where(F.col("year") == 2018), 2019, scratch)
