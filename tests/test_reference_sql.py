@@ -26,7 +26,7 @@ SMALL = [
 PANEL_JOBS = [
     "yearly_skill_panels", "monthly_skill_panels", "occupation_type_panels", "employer_skill_panels",
     "oes_wage_panels", "advertised_wage_panels", "refresh_year_panels", "reload_panels",
-    "normalized_employer_panels", "occupation_skill_panels", "resume_yearly_panels", "county_skill_panels",
+    "normalized_employer_panels", "occupation_skill_panels", "county_skill_panels",
     "sector_skill_panels", "metro_skill_panels", "social_skill_panels", "predicted_wage_panels",
 ]
 
