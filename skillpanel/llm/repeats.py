@@ -5,9 +5,9 @@
    choice depends on these words alone, so two texts that share a passage
    of that length keep suffixes that start at the same place in it.
 2. Suffixes whose first words occur in one text only are dropped.
-3. The others are sorted over the whole cluster, and neighbours are compared:
-   to the right along the suffix, and to the left of where it starts. Enough
-   words in common make a repeated passage.
+3. The others are sorted over the whole cluster, so that suffixes that begin
+   alike are neighbours. These are compared to the right along the suffix, and
+   to the left of where it starts. Enough words in common make a repeated passage.
 4. What the suffixes of one text find is joined to its longest passages.
 """
 
@@ -24,8 +24,6 @@ from skillpanel.llm.corpus import table, whole_text
 
 MIN_WORDS = 50
 ANCHOR = 8
-# A suffix is compared with this many rows before it, as several may come from one text.
-NEIGHBOURS = 4
 # Texts are hashed together up to about this many bytes.
 RUN_BYTES = 4_000_000
 
@@ -57,22 +55,27 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
+def _words(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The words of texts: (hash, number of the text, place in it)."""
+    data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
+    word = ~_WHITE[data]
+    starts, ends = np.flatnonzero(word[1:] & ~word[:-1]) + 1, np.flatnonzero(word[:-1] & ~word[1:]) + 1
+    hashes = _run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, 0xD6E8FEB86659FD93)
+    text = np.searchsorted(np.cumsum([1, *[len(t) + 1 for t in texts]]), starts, side="right") - 1
+    return hashes, text, np.arange(len(starts)) - np.searchsorted(text, text)
+
+
 def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
     """The minimisers of texts: (number of the text, word position, hash).
 
-    In a run of the same words again and again, only the first counts.
+    Where one word stands again and again, the first and the last place count,
+    and between them one in each run of ``min_words`` words.
     """
-    data = np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)
-    word = ~_WHITE[data]
-    starts, ends = np.flatnonzero(word[1:] & ~word[:-1]) + 1, np.flatnonzero(word[:-1] & ~word[1:]) + 1
+    words, text, place = _words(texts)
     width = min_words - anchor + 1
-    if len(starts) < min_words:
+    if len(words) < min_words:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    words = _run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, 0xD6E8FEB86659FD93)
-    bounds = np.cumsum([1, *[len(t) + 1 for t in texts]])
-    text = np.searchsorted(bounds, starts, side="right") - 1
-    first = np.searchsorted(text, np.arange(len(texts)))
-    at = np.arange(len(starts) - anchor + 1)
+    at = np.arange(len(words) - anchor + 1)
     grams = _run_hashes(words, at, at + anchor, 0xA0761D6478BD642F)
     smallest = _sliding(grams, width, np.minimum)
     # Windows that reach into the next text choose nothing.
@@ -80,9 +83,10 @@ def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR
     smallest = np.where(inside, smallest, 0)
     edge = np.zeros(width - 1, np.uint64)
     most = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
-    again = np.concatenate([[False], (grams[1:] == grams[:-1]) & (text[1 : len(grams)] == text[: len(grams) - 1])])
-    chosen = np.flatnonzero((most == grams) & ~again)
-    return text[chosen], chosen - first[text[chosen]], grams[chosen]
+    same = (grams[1:] == grams[:-1]) & (text[1 : len(grams)] == text[: len(grams) - 1])
+    amid = np.concatenate([[False], same]) & np.concatenate([same, [False]]) & (place[: len(grams)] % width != 0)
+    chosen = np.flatnonzero((most == grams) & ~amid)
+    return text[chosen], place[chosen], grams[chosen]
 
 
 def _anchor_rows(key: str, min_words: int):
@@ -113,50 +117,57 @@ def _suffixes(key: str, min_words: int):
     return rows
 
 
-def _common_words(a: bytes, b: bytes) -> int:
-    """How many words two texts have in common from their start on."""
-    if a == b:
-        return a.count(b" ") + 1 if a else 0
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
-    whole = low and all(len(t) == low or t[low : low + 1] == b" " for t in (a, b))
-    return a[:low].count(b" ") + bool(whole)
+def _prefix_hashes(texts: list[bytes], powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the hashes of its first 0, 1, 2 ... words, and its number of words."""
+    words, text, place = _words(texts)
+    table = np.zeros((len(texts), len(powers) + 1), np.uint64)
+    table[text, place + 1] = words * powers[place]
+    return np.cumsum(table, axis=1, dtype=np.uint64), np.bincount(text, minlength=len(texts))
 
 
 def _compare(key: str, min_words: int):
-    """Compare sorted suffixes with their neighbours; also pass on the rows at both ends."""
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[list] = []  # [key, position, right, left, words to the left, to the right, other key]
-        first = True
+    """Compare neighbours among sorted suffixes: which runs of ``min_words`` words do two texts share?
 
-        def found(done: list[list]) -> pd.DataFrame:
-            spans = [(k, p - l, p + r, other, None, None, None) for k, p, _, _, l, r, other in done if r]
-            return pd.DataFrame(spans, columns=[key, "start", "end", "other", "position", "right", "left"])
-
-        def edge(ends: list[list]) -> pd.DataFrame:
-            return pd.DataFrame([(x[0], None, None, None, *x[1:4]) for x in ends], columns=[key, "start", "end", "other", "position", "right", "left"])
+    A run reaches some words to the left of its suffix's start and the rest to
+    the right. Gives the span that a suffix's shared runs cover. Where suffixes
+    that begin alike may go on in another batch, also gives their runs (hash in
+    ``run``): all that no second text shares here, and two texts of the others.
+    """
+    left_most = min_words - ANCHOR
+    up = _powers(0x9FB21C651E98DF25, min_words)
+    down = _powers(pow(0x9FB21C651E98DF25, -1, 1 << 64), min_words + 1)[1:]
 
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch[[key, "position", "right", "left"]].itertuples(index=False):
-                new = [*row, 0, 0, None]
-                for old in held[-NEIGHBOURS:]:
-                    if old[0] != new[0]:
-                        right, left = _common_words(old[2], new[2]), _common_words(old[3], new[3])
-                        if right + left >= min_words:
-                            for x, y in ((old, new), (new, old)):
-                                x[4], x[5] = max(x[4], left), max(x[5], right)
-                                x[6] = y[0] if x[6] is None else min(x[6], y[0])
-                held.append(new)
-            if first and len(held) >= NEIGHBOURS:
-                yield edge(held[:NEIGHBOURS])
-                first = False
-            yield found(held[:-NEIGHBOURS])
-            held = held[-NEIGHBOURS:]
-        yield found(held)
-        yield edge(held)
+            if batch.empty:
+                continue
+            names, owner = np.unique(batch[key].to_numpy(), return_inverse=True)
+            right, n_right = _prefix_hashes(list(batch["right"]), up)
+            left, n_left = _prefix_hashes(list(batch["left"]), down)
+            reach = np.arange(left_most + 1)
+            begins = right[:, min_words - reach]
+            runs = (left[:, reach] + begins) * up[reach]
+            row, back = np.nonzero((n_left[:, None] >= reach) & (n_right[:, None] >= min_words - reach))
+            goes_on = ((begins == begins[0]) | (begins == begins[-1]))[row, back]
+            found = pd.DataFrame({
+                "row": row, "run": runs[row, back].view(np.int64), "owner": owner[row],
+                "start": batch["position"].to_numpy()[row] - back, "goes_on": goes_on,
+            })
+            by_run = found.groupby("run")["owner"]
+            found["low"], found["high"] = by_run.transform("min"), by_run.transform("max")
+            shared = found["low"] != found["high"]
+            # All runs of a suffix contain its start, so together they have no gap.
+            spans = found[shared].assign(other=lambda f: f["low"].where(f["low"] != f["owner"], f["high"]))
+            spans = spans.groupby("row").agg(owner=("owner", "first"), start=("start", "min"), last=("start", "max"), other=("other", "min"))
+            yield pd.DataFrame({
+                key: names[spans["owner"]], "start": spans["start"], "end": spans["last"] + min_words,
+                "other": names[spans["other"]], "run": None,
+            })
+            alone = found[~shared & found["goes_on"]]
+            known = found[shared & found["goes_on"]].drop_duplicates("run")
+            yield pd.DataFrame({key: names[alone["owner"]], "start": alone["start"], "end": None, "other": None, "run": alone["run"]})
+            for end in ("low", "high"):
+                yield pd.DataFrame({key: names[known[end]], "start": None, "end": None, "other": None, "run": known["run"]})
 
     return rows
 
@@ -167,9 +178,8 @@ def repeated_passages(
     """Passages of at least ``min_words`` words that another row's text has too.
 
     Words are split at ASCII white space and compared exactly. Returns key,
-    start_word, end_word (from 0, the end not included), n_words and other_id (the
-    smallest key among the neighbours that share a part of it), one row for each
-    passage; passages of a text that overlap or touch are one. Keys are ids, each given
+    start_word, end_word (from 0, the end not included), n_words and other_id (one of
+    the rows that share a part of it), one row for each passage; passages of a text that overlap or touch are one. Keys are ids, each given
     once; rows without key and texts without such a passage give no row.
     """
     texts = docs.where(F.col(key).isNotNull()).select(key, whole_text(text).alias("_text"))
@@ -182,12 +192,14 @@ def repeated_passages(
     )
     order = ["right", "left", key, "position"]
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = f"`{key}` {kind}, start int, end int, other {kind}, position int, right binary, left binary"
+    schema = f"`{key}` {kind}, start int, end int, other {kind}, run long"
     compared = ordered.mapInPandas(_compare(key, min_words), schema).checkpoint()
-    # Neighbours on either side of a partition's edge: a few rows for each partition.
-    edges = compared.where("right IS NOT NULL").select(key, "position", "right", "left").distinct()
-    across = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(_compare(key, min_words), schema)
-    spans = compared.union(across).where("end IS NOT NULL").select(key, "start", "end", "other")
+    # Runs whose neighbours were cut apart meet again by their hash.
+    cut = compared.where("run IS NOT NULL").select(key, "start", "run")
+    met = cut.groupBy("run").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low != high")
+    other = F.when(F.col("low") != F.col(key), F.col("low")).otherwise(F.col("high"))
+    across = cut.where("start IS NOT NULL").join(met, "run").select(key, "start", (F.col("start") + min_words).alias("end"), other.alias("other"))
+    spans = compared.where("end IS NOT NULL").select(key, "start", "end", "other").union(across)
     return _joined(spans, key)
 
 

@@ -106,14 +106,31 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(packing._known_words(packing.tokenizer_path()).text_ids(text), "<u4").tolist() == wanted, text
 
 
-def test_repeated_passages_match_brute_force(docs):
-    words = {i: (t or "").split() for i, t, *_ in rows()}
+def edited_copies():
+    """Made-up copies of one text, each with a few words changed, and runs of a single word."""
+    rng = np.random.default_rng(11)
+    base = [f"w{i}" for i in rng.integers(0, 300, 400)]
+    texts = [" ".join(w if rng.random() > 0.02 else "changed" for w in base) for _ in range(40)]
+    texts += ["a " * 130, "b " + "a " * 70 + " ".join(base[:45]), "c " + "a " * 90 + " ".join(base[:45]), "one text alone " * 30]
+    return [(i, t) for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("batch", [10_000, 7])
+@pytest.mark.parametrize("made", [rows, edited_copies])
+def test_repeated_passages_match_brute_force(spark, made, batch):
+    words = {r[0]: (r[1] or "").split() for r in made()}
     at = {}
     for i, w in words.items():
         for k in range(len(w) - 49):
             at.setdefault(tuple(w[k : k + 50]), set()).add((i, k))
     wanted = {(i, k + n) for places in at.values() if len({i for i, _ in places}) > 1 for i, k in places for n in range(50)}
-    got = repeats.repeated_passages(docs).collect()
+    docs = spark.createDataFrame([r[:2] for r in made()], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = repeats.repeated_passages(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert {(r.doc_id, n) for r in got for n in range(r.start_word, r.end_word)} == wanted
 
 
