@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.functions import normalize_employer
@@ -13,15 +13,16 @@ def skill_share_by_group(fact: DataFrame, group: tuple[str, ...] = ("soc2", "t")
     """Share of a group's postings asking for at least one skill of each family.
 
     postings: distinct postings of (group, family); cell_postings: distinct
-    postings of the group whatever their family. Both are two-level distinct
-    aggregates, then joined on the group key.
+    postings of the group whatever their family. Each posting's families are
+    gathered first, so one pass over the fact gives both counts.
     """
-    keyed = fact.where(F.col(level).isNotNull())
-    per_level = keyed.groupBy(*group, level).agg(F.count_distinct("job_id").alias("postings"))
-    per_group = fact.groupBy(*group).agg(F.count_distinct("job_id").alias("cell_postings"))
-    return per_level.join(per_group, list(group), "inner").withColumn(
-        "share", F.col("postings") / F.col("cell_postings")
-    )
+    postings = fact.dropna(subset=list(group)).groupBy(*group, "job_id").agg(F.collect_set(level).alias("_levels"))
+    # The null entry stands for the posting itself.
+    entries = F.concat(F.array(F.lit(None).cast("string")), F.col("_levels"))
+    counts = postings.select(*group, F.explode(entries).alias(level)).groupBy(*group, level).agg(F.count(F.lit(1)).alias("postings"))
+    whole = F.max(F.when(F.col(level).isNull(), F.col("postings"))).over(Window.partitionBy(*group))
+    counts = counts.withColumn("cell_postings", whole).where(F.col(level).isNotNull())
+    return counts.withColumn("share", F.col("postings") / F.col("cell_postings"))
 
 
 def skill_growth_yoy(fact: DataFrame, level: str = "s") -> DataFrame:
@@ -76,15 +77,15 @@ def occupation_skill_tfidf(fact: DataFrame, doc: str = "soc6", term: str = "s")
 
     tf = mentions of the skill in the occupation / all mentions in the
     occupation; idf = ln(number of occupations / occupations mentioning the
-    skill). The occupation count enters as a scalar subquery, not a join.
+    skill). Both totals are windows over the small table of pairs; the number of
+    occupations enters as a scalar subquery.
     """
     pair = fact.groupBy(doc, term).agg(F.count(F.lit(1)).alias("n"))
-    per_doc = pair.groupBy(doc).agg(F.sum("n").alias("_doc_n"))
-    per_term = pair.groupBy(term).agg(F.count(F.lit(1)).alias("_docs"))
-    n_docs = per_doc.select(F.count(F.lit(1))).scalar()
+    n_docs = pair.select(doc).distinct().select(F.count(F.lit(1))).scalar()
+    counted = pair.withColumn("_doc_n", F.sum("n").over(Window.partitionBy(doc)))
+    counted = counted.withColumn("_docs", F.count(F.lit(1)).over(Window.partitionBy(term)))
     return (
-        pair.join(per_doc, doc)
-        .join(per_term, term)
+        counted.dropna(subset=[doc, term])
         .select(
             doc,
             term,

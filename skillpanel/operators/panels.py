@@ -88,10 +88,14 @@ def family_weights(fact: DataFrame, cell: Sequence[str]) -> DataFrame:
     return level_weights(fact, cell, "scf")
 
 
-def skill_counts_and_weights(fact: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Skill counts and weights in one aggregate over (cell, s)."""
-    keys = [*cell, "s"]
-    return _non_null(fact, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _weight("s"))
+def counts_and_weights(fact: DataFrame, cell: Sequence[str], level: str = "s") -> DataFrame:
+    """Counts (n) and weights of skills, clusters or families in one aggregate.
+
+    n is the number of fact rows for skills, and of distinct postings for the others.
+    """
+    keys = [*cell, level]
+    n = F.count(F.lit(1)) if level == "s" else F.count_distinct("job_id")
+    return _non_null(fact, keys).groupBy(*keys).agg(n.alias("n"), _weight(level))
 
 
 def _summary_measures(

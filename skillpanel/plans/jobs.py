@@ -271,7 +271,7 @@ def year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill counts and posting-weighted demand per industry, occupation, year."""
-    return panels.skill_counts_and_weights(fact_of(spark, data_dir), CELL)
+    return panels.counts_and_weights(fact_of(spark, data_dir), CELL)
 
 
 def top_skills_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:

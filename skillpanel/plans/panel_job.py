@@ -37,7 +37,7 @@ class PanelInputs:
 
 # Version of the landed and written layouts; a new version never reuses
 # tables written under an older one.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def delivery_key(data_dir: str) -> str:
@@ -131,6 +131,22 @@ def materialize_fact(spark: SparkSession, fact: DataFrame, spec: PanelSpec, path
     return spark.read.parquet(path)
 
 
+def write_fact_panels(
+    fact: DataFrame, spec: PanelSpec, out_root: str, schemas: dict, oes: bool, replace_years_only: bool = False
+) -> str:
+    """Write the eight panels of a fact; returns their folder.
+
+    Counts and weights of a level come from one aggregate, kept until both are written.
+    """
+    levels = {level: table.persist() for level, table in pipeline.level_tables(fact, spec).items()}
+    try:
+        tables = pipeline.build_panels(fact, spec, oes, levels)
+        return panel_files.write_panels(tables, out_root, spec, schemas, replace_years_only)
+    finally:
+        for table in levels.values():
+            table.unpersist()
+
+
 def stacked_from_folder(
     spark: SparkSession, folder: str, spec: PanelSpec, schemas: dict, types: dict, years: list[int] | None = None
 ) -> DataFrame:
@@ -158,9 +174,8 @@ def run_panel_job(
     postings, skills = land_inputs(spark, delivery, chosen, spec, data_dir)
     fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}")
     has_oes = inputs.oes is not None
-    tables = pipeline.build_panels(fact, spec, has_oes)
     schemas = panel_schemas(spec, fact, has_oes)
-    folder = panel_files.write_panels(tables, out_root, spec, schemas)
+    folder = write_fact_panels(fact, spec, out_root, schemas, has_oes)
     return stacked_from_folder(spark, folder, spec, schemas, pipeline.dim_types(fact, spec))
 
 
@@ -175,7 +190,7 @@ def refresh_year(
     """Rebuild one year's panels from all its months; other years' files stay.
 
     The year's months are landed again, its panels recomputed and written
-    with dynamic partition overwrite, which replaces only the t=year folders.
+    with dynamic partition overwrite, which replaces only that year's folders.
     """
     inputs = inputs or PanelInputs()
     year_spec = PanelSpec(**{**spec.__dict__, "years": (int(year),)})
@@ -186,9 +201,8 @@ def refresh_year(
         spark, _fact(postings, skills, year_spec, inputs), year_spec, f"{out_root}/_fact/{spec.folder}_t{int(year)}"
     )
     has_oes = inputs.oes is not None
-    tables = pipeline.build_panels(fact, year_spec, has_oes)
     schemas = panel_schemas(year_spec, fact, has_oes)
-    folder = panel_files.write_panels(tables, out_root, spec, schemas, replace_years_only=True)
+    folder = write_fact_panels(fact, year_spec, out_root, schemas, has_oes, replace_years_only=True)
     panel_files.commit_year(spark, folder, int(year))
     return stacked_from_folder(spark, folder, spec, schemas, pipeline.dim_types(fact, spec), [int(year)])
 

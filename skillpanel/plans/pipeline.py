@@ -84,17 +84,25 @@ def wage_measures(fact: DataFrame, spec: PanelSpec, oes: bool) -> tuple[tuple, t
     return mean_std, cell_mean_only, year_mean_std
 
 
-def build_panels(fact: DataFrame, spec: PanelSpec, oes: bool = False) -> dict[str, DataFrame]:
-    """The eight panels of a fact, keyed by panel name."""
+def level_tables(fact: DataFrame, spec: PanelSpec) -> dict[str, DataFrame]:
+    """Counts and weights together, for skills, clusters and families."""
+    return {level: panels.counts_and_weights(fact, list(spec.cell_keys), level) for level in panels.LEVELS}
+
+
+def build_panels(
+    fact: DataFrame, spec: PanelSpec, oes: bool = False, levels: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The eight panels of a fact, keyed by panel name.
+
+    Count and weight panels are columns of ``levels`` (see ``level_tables``), which a
+    caller that needs both can persist and pass in.
+    """
     cell = list(spec.cell_keys)
     mean_std, cell_mean_only, year_mean_std = wage_measures(fact, spec, oes)
+    levels = levels or level_tables(fact, spec)
     return {
-        "skill_counts": panels.skill_counts(fact, cell),
-        "cluster_counts": panels.cluster_counts(fact, cell),
-        "family_counts": panels.family_counts(fact, cell),
-        "skill_weights": panels.skill_weights(fact, cell),
-        "cluster_weights": panels.cluster_weights(fact, cell),
-        "family_weights": panels.family_weights(fact, cell),
+        **{name: levels[level].drop("weight") for name, level in panels.COUNT_PANELS.items()},
+        **{name: levels[level].drop("n") for name, level in panels.WEIGHT_PANELS.items()},
         "cell_summary": panels.cell_summary(fact, cell, mean_std, cell_mean_only),
         "year_summary": panels.year_summary(fact, spec.time_keys, year_mean_std, ()),
     }

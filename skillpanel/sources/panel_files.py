@@ -1,7 +1,7 @@
 """Panel tables on disk: tab-separated text with a header, one folder per panel.
 
-Each panel folder is partitioned by year (``t=YYYY``), so one year can be
-replaced without touching the others. Values are written exactly: no
+Each panel folder is partitioned by year (``year=YYYY``), so one year can be
+replaced without touching the others; the files hold the year (t) as well. Values are written exactly: no
 trimming, quotes doubled, empty text quoted so it stays distinct from null.
 """
 
@@ -48,6 +48,7 @@ TSV_READ = {
 }
 
 COMMIT_FOLDER = "_committed_years"
+YEAR_FOLDER = "year"
 
 
 def panel_schema(
@@ -77,11 +78,6 @@ def panel_schema(
     return T.StructType(fields)
 
 
-def _file_order(schema: T.StructType) -> list[str]:
-    """Columns as stored in the files: all but the year, which names the folder."""
-    return [f.name for f in schema.fields if f.name != "t"]
-
-
 def write_panel(table: DataFrame, path: str, schema: T.StructType, replace_years_only: bool) -> None:
     """Write one panel, partitioned by year.
 
@@ -91,12 +87,12 @@ def write_panel(table: DataFrame, path: str, schema: T.StructType, replace_years
     ordered = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     # Rebalance by year: adaptive execution merges small outputs and splits
     # large years, giving a few well-sized files per year folder.
-    writer = ordered.select(*_file_order(schema), "t").hint("rebalance", "t").write.mode("overwrite")
+    writer = ordered.withColumn(YEAR_FOLDER, F.col("t")).hint("rebalance", YEAR_FOLDER).write.mode("overwrite")
     if replace_years_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.option("partitionOverwriteMode", "static")
-    writer.options(**TSV_WRITE).partitionBy("t").csv(path)
+    writer.options(**TSV_WRITE).partitionBy(YEAR_FOLDER).csv(path)
 
 
 def restore_empty_text(df: DataFrame) -> DataFrame:
@@ -116,9 +112,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one panel back with its declared schema."""
-    file_schema = T.StructType([f for f in schema.fields if f.name != "t"] + [T.StructField("t", T.IntegerType())])
-    return read_tsv(spark, path, file_schema).select(*[f.name for f in schema.fields])
+    """Read one panel back with its declared schema. Filters on t skip other years' folders."""
+    stored = read_tsv(spark, path, T.StructType([*schema.fields, T.StructField(YEAR_FOLDER, T.IntegerType())]))
+    return stored.select(*[F.col(YEAR_FOLDER if f.name == "t" else f.name).alias(f.name) for f in schema.fields])
 
 
 def panel_folder(root: str, spec: PanelSpec) -> str:

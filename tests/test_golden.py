@@ -118,7 +118,7 @@ def test_summaries(built):
 def test_repeated_skill_counts_twice_but_breadth_once(spark):
     rows = [(1, "SQL", "Databases", "IT"), (1, "SQL", "Databases", "IT"), (1, "Excel", "Office", "IT")]
     fact = pipeline.build_fact(make_postings(spark, POSTINGS[:1]), make_skills(spark, rows), PanelSpec())
-    counts = {r.s: (r.n, r.weight) for r in panels.skill_counts_and_weights(fact, ["naics3", "soc6", "t"]).collect()}
+    counts = {r.s: (r.n, r.weight) for r in panels.counts_and_weights(fact, ["naics3", "soc6", "t"]).collect()}
     assert counts["SQL"][0] == 2
     assert {r.s_n for r in fact.collect()} == {2}
     assert math.isclose(counts["SQL"][1], 1.0)
