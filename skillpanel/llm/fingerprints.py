@@ -5,6 +5,9 @@ Sketches of texts of very different lengths remain comparable, as both hold
 the same part of their shingles, and the sketch of joined texts is the union of
 theirs. So that short texts are not left without any hash, a sketch also
 retains its smallest ``LEAST`` hashes; a text with fewer shingles is held whole.
+So that a short text is found in a long one, a sketch also retains the smallest
+hash of every ``NEAR`` shingles in a row: whatever stands around a passage of that
+length, its smallest hash is kept.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from pyspark.sql import functions as F
 from skillpanel.llm.corpus import WHITE, whole_text
 
 SHINGLE = 5
-FRACTION = 1 / 32
+FRACTION = 1 / 8
 LEAST = 16
+NEAR = 8
 # Hashes are taken as whole numbers from 0 to 2^52, which doubles hold exactly.
 RANGE_BITS = 52
 
@@ -43,42 +47,64 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _nearby(hashes: Column, have: int = 1) -> Column:
+    """The smallest of each hash and the ``NEAR`` - 1 after it, doubling the run that is looked at."""
+    if have == NEAR:
+        return hashes
+    step = min(have, NEAR - have)
+    return _nearby(_let(hashes, lambda of: F.transform(of, lambda h, i: F.least(h, F.get(of, i + step)))), have + step)
+
+
 def _retain(hashes: Column, fraction: float) -> Column:
     limit = int(fraction * 2**RANGE_BITS)
 
     def retain(all_of: Column) -> Column:
-        below = F.array_sort(F.array_distinct(F.filter(all_of, lambda h: h < limit)))
-        smallest = F.slice(F.array_sort(F.array_distinct(all_of)), 1, LEAST)
-        return _let(below, lambda b: F.when(F.size(b) >= LEAST, b).otherwise(smallest))
+        nearby = F.slice(_nearby(all_of), 1, F.greatest(F.size(all_of) - NEAR + 1, F.lit(1)))
+        below = F.array_distinct(F.filter(all_of, lambda h: h < limit))
+        smallest = F.slice(F.sort_array(F.array_distinct(all_of)), 1, LEAST)
+        held = _let(below, lambda b: F.when(F.size(b) >= LEAST, b).otherwise(smallest))
+        return F.when(F.size(all_of) > 0, F.sort_array(F.array_union(held, nearby))).otherwise(all_of)
 
     return _let(hashes, retain)
 
 
-def merge(a: Column, b: Column, fraction: float = FRACTION) -> Column:
+def merge(a: Column, b: Column) -> Column:
     """The sketch of two texts taken together."""
-    return _retain(F.array_union(a, b), fraction)
+    return F.sort_array(F.array_union(a, b))
 
 
 def likeness(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """Estimated share of the smaller text's shingles that the other one has (0 to 1).
 
-    Both sketches are compared below the limit up to which both are complete.
+    Both sketches are compared below the limit up to which both are complete. A
+    text without a hash there is judged by its smallest one, which the other
+    sketch retains if it holds that text. This is sure from ``NEAR`` shingles (12
+    words) on; a shorter text may be missed in a long one.
     Two texts without words are alike, one without words is like no other.
     """
     limit = int(fraction * 2**RANGE_BITS)
 
     def complete_to(s: Column) -> Column:
-        return F.when(F.size(s) < LEAST, F.lit(2**RANGE_BITS)).otherwise(F.greatest(F.lit(limit), F.array_max(s) + 1))
+        return F.when(F.size(s) < LEAST, F.lit(2**RANGE_BITS)).otherwise(F.greatest(F.lit(limit), F.get(s, F.lit(LEAST - 1)) + 1))
 
     def below(s: Column, top: Column) -> Column:
         return F.when(F.array_max(s) < top, s).otherwise(F.filter(s, lambda h: h < top))
 
-    top = F.least(complete_to(a), complete_to(b))
-    held = F.array(F.struct(below(a, top).alias("a"), below(b, top).alias("b")))
-    share = F.transform(
-        held, lambda x: F.size(F.array_intersect(x["a"], x["b"])) / F.greatest(F.least(F.size(x["a"]), F.size(x["b"])), F.lit(1))
-    )[0]
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(share)
+    def share(s: Column) -> Column:
+        a, b = s["a"], s["b"]
+
+        def common(x: Column) -> Column:
+            fewer = F.least(F.size(x["a"]), F.size(x["b"]))
+            smallest = F.when(F.size(x["a"]) == 0, F.array_contains(b, F.get(a, F.lit(0)))).otherwise(F.array_contains(a, F.get(b, F.lit(0))))
+            return F.when(fewer > 0, F.size(F.array_intersect(x["a"], x["b"])) / fewer).otherwise(smallest.cast("double"))
+
+        def compared(top: Column) -> Column:
+            return _let(F.struct(below(a, top).alias("a"), below(b, top).alias("b")), common)
+
+        none = F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0)
+        return none.otherwise(_let(F.least(complete_to(a), complete_to(b)), compared))
+
+    return _let(F.struct(a.alias("a"), b.alias("b")), share)
 
 
 def as_text(hashes: Column) -> Column:

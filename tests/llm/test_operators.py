@@ -150,6 +150,22 @@ def test_sketches_estimate_containment(spark):
     assert got[0] > 0.95 and got[1] == 1 and got[2] == 0
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    """Made-up texts of 12 to 150 words, each cut from one of 6,000 words."""
+    rng = np.random.default_rng(5)
+    pairs = []
+    for n in [12, 20, 40, 80, 150] * 40:
+        words, at = [f"w{i}" for i in rng.integers(0, 5000, 6000)], int(rng.integers(0, 5800))
+        pairs.append((" ".join(words[at : at + n]), " ".join(words), " ".join(f"w{i}" for i in rng.integers(0, 5000, n))))
+    texts = spark.createDataFrame(pairs, "part string, whole string, strange string")
+    held = texts.select(*[fingerprints.sketch(F.col(c)).alias(c) for c in texts.columns])
+    got = held.select(
+        fingerprints.likeness(F.col("part"), F.col("whole")), fingerprints.likeness(F.col("whole"), F.col("part")),
+        fingerprints.likeness(F.col("strange"), F.col("whole")),
+    )
+    assert {tuple(r) for r in got.collect()} == {(1.0, 1.0, 0.0)}
+
+
 def test_quality_on_held_out_labels(spark, medium):
     scored = quality.score_documents(spark, medium).where("held_out")
     both = scored.join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").toPandas()
