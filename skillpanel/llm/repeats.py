@@ -8,7 +8,9 @@
 3. The others are sorted over the whole cluster, so that suffixes that begin
    alike are neighbours. These are compared to the right along the suffix, and
    to the left of where it starts. Enough words in common make a repeated passage.
-4. What the suffixes of one text find is joined to its longest passages.
+4. Every shared run of ``MIN_WORDS`` words is named after the smallest id of all
+   texts that have it. Runs of a text that follow each other and have the same
+   name make a passage, so texts that share it can be told from those that don't.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpanel.llm.corpus import table, whole_text
@@ -129,9 +131,10 @@ def _compare(key: str, min_words: int):
     """Compare neighbours among sorted suffixes: which runs of ``min_words`` words do two texts share?
 
     A run reaches some words to the left of its suffix's start and the rest to
-    the right. Gives the span that a suffix's shared runs cover. Where suffixes
-    that begin alike may go on in another batch, also gives their runs (hash in
-    ``run``): all that no second text shares here, and two texts of the others.
+    the right. Gives the places ``start`` to ``last`` where a suffix's shared runs
+    start, with the smallest id that has them (``first``). Where suffixes that
+    begin alike may go on in another batch, also gives each of their runs (hash in
+    ``run``), with the smallest id here if another text shares it.
     """
     left_most = min_words - ANCHOR
     up = _powers(0x9FB21C651E98DF25, min_words)
@@ -148,7 +151,9 @@ def _compare(key: str, min_words: int):
             begins = right[:, min_words - reach]
             runs = (left[:, reach] + begins) * up[reach]
             row, back = np.nonzero((n_left[:, None] >= reach) & (n_right[:, None] >= min_words - reach))
-            goes_on = ((begins == begins[0]) | (begins == begins[-1]))[row, back]
+            # Of one word said again and again not every place is kept, so its runs may meet anywhere.
+            one_word = runs == right[:, 1:2] * up.sum(dtype=np.uint64)
+            goes_on = ((begins == begins[0]) | (begins == begins[-1]) | one_word)[row, back]
             found = pd.DataFrame({
                 "row": row, "run": runs[row, back].view(np.int64), "owner": owner[row],
                 "start": batch["position"].to_numpy()[row] - back, "goes_on": goes_on,
@@ -156,18 +161,42 @@ def _compare(key: str, min_words: int):
             by_run = found.groupby("run")["owner"]
             found["low"], found["high"] = by_run.transform("min"), by_run.transform("max")
             shared = found["low"] != found["high"]
-            # All runs of a suffix contain its start, so together they have no gap.
-            spans = found[shared].assign(other=lambda f: f["low"].where(f["low"] != f["owner"], f["high"]))
-            spans = spans.groupby("row").agg(owner=("owner", "first"), start=("start", "min"), last=("start", "max"), other=("other", "min"))
+            # A suffix's runs stand in falling order of their start.
+            spans = found[shared]
+            step = spans[["row", "start", "low"]].diff()
+            follows = (step["row"] == 0) & (step["start"] == -1) & (step["low"] == 0)
+            spans = spans.groupby((~follows).cumsum().to_numpy()).agg(
+                owner=("owner", "first"), start=("start", "last"), last=("start", "first"), low=("low", "first")
+            )
             yield pd.DataFrame({
-                key: names[spans["owner"]], "start": spans["start"], "end": spans["last"] + min_words,
-                "other": names[spans["other"]], "run": None,
+                key: names[spans["owner"]], "start": spans["start"], "last": spans["last"], "first": names[spans["low"]], "run": None,
             })
-            alone = found[~shared & found["goes_on"]]
-            known = found[shared & found["goes_on"]].drop_duplicates("run")
-            yield pd.DataFrame({key: names[alone["owner"]], "start": alone["start"], "end": None, "other": None, "run": alone["run"]})
-            for end in ("low", "high"):
-                yield pd.DataFrame({key: names[known[end]], "start": None, "end": None, "other": None, "run": known["run"]})
+            for part, known in ((found[~shared & found["goes_on"]], False), (found[shared & found["goes_on"]], True)):
+                part = part.drop_duplicates(["owner", "start"])
+                first = names[part["low"]] if known else None
+                yield pd.DataFrame({key: names[part["owner"]], "start": part["start"], "last": None, "first": first, "run": part["run"]})
+
+    return rows
+
+
+def _passages(key: str, min_words: int):
+    """Join the runs of each text that follow each other and have the same smallest id."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for k, start, last, first in zip(batch[key], batch["start"], batch["last"], batch["first"], strict=True):
+                names, name = np.unique(first, return_inverse=True)
+                # A run may be found from several suffixes, not all of which every text keeps: the smallest id counts.
+                length = last - start + 1
+                at = np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+                smallest = np.full(last.max() + 2, len(names))
+                np.minimum.at(smallest, at, np.repeat(name, length))
+                edges = np.flatnonzero(np.diff(smallest, prepend=len(names)))
+                for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                    if smallest[begin] < len(names):
+                        out.append((k, begin, end - 1 + min_words, end - 1 + min_words - begin, names[smallest[begin]]))
+            yield pd.DataFrame(out, columns=[key, "start_word", "end_word", "n_words", "class_id"])
 
     return rows
 
@@ -178,9 +207,12 @@ def repeated_passages(
     """Passages of at least ``min_words`` words that another row's text has too.
 
     Words are split at ASCII white space and compared exactly. Returns key,
-    start_word, end_word (from 0, the end not included), n_words and other_id (one of
-    the rows that share a part of it), one row for each passage; passages of a text that overlap or touch are one. Keys are ids, each given
-    once; rows without key and texts without such a passage give no row.
+    start_word, end_word (from 0, the end not included), n_words and class_id, one
+    row for each passage. class_id is the smallest key of all rows that have the
+    passage's runs of ``min_words`` words, the row's own key if it is the smallest.
+    Where the smallest key changes within a text, a new passage starts; the two
+    overlap if a run reaches over the change. Keys are ids, each given once; rows
+    without key and texts without such a passage give no row.
     """
     texts = docs.where(F.col(key).isNotNull()).select(key, whole_text(text).alias("_text"))
     kind = texts.schema[key].dataType.simpleString()
@@ -192,27 +224,18 @@ def repeated_passages(
     )
     order = ["right", "left", key, "position"]
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = f"`{key}` {kind}, start int, end int, other {kind}, run long"
+    schema = f"`{key}` {kind}, start int, last int, first {kind}, run long"
     compared = ordered.mapInPandas(_compare(key, min_words), schema).checkpoint()
     # Runs whose neighbours were cut apart meet again by their hash.
-    cut = compared.where("run IS NOT NULL").select(key, "start", "run")
-    met = cut.groupBy("run").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low != high")
-    other = F.when(F.col("low") != F.col(key), F.col("low")).otherwise(F.col("high"))
-    across = cut.where("start IS NOT NULL").join(met, "run").select(key, "start", (F.col("start") + min_words).alias("end"), other.alias("other"))
-    spans = compared.where("end IS NOT NULL").select(key, "start", "end", "other").union(across)
-    return _joined(spans, key)
-
-
-def _joined(spans: DataFrame, key: str) -> DataFrame:
-    """Join spans of a row that overlap or touch."""
-    earlier = Window.partitionBy(key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
-    new = F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True)).cast("int")
-    marked = spans.withColumn("_new", new).withColumn("_passage", F.sum("_new").over(so_far))
-    passages = marked.groupBy(key, "_passage").agg(
-        F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other").alias("other_id")
+    cut = compared.where("run IS NOT NULL")
+    met = cut.groupBy("run").agg(F.min(F.least(key, "first")).alias("low"), F.max(key).alias("high")).where("low != high")
+    across = cut.join(met.select("run", "low").checkpoint(), "run").where("first IS NULL OR low < first")
+    across = across.select(key, "start", F.col("start").alias("last"), F.col("low").alias("first"))
+    spans = compared.where("run IS NULL").select(key, "start", "last", "first").union(across)
+    lists = spans.groupBy(key).agg(*[F.collect_list(c).alias(c) for c in ("start", "last", "first")])
+    return lists.mapInPandas(
+        _passages(key, min_words), f"`{key}` {kind}, start_word int, end_word int, n_words int, class_id {kind}"
     )
-    return passages.select(key, "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_id")
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

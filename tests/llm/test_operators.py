@@ -115,8 +115,14 @@ def edited_copies():
     return [(i, t) for i, t in enumerate(texts)]
 
 
+def composed():
+    """Made-up texts composed of the same passages: 2 and 3 share one that 1 lacks."""
+    a, p, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "apb")
+    return [(1, f"{a} {b}"), (2, f"{a} {p} {b}"), (3, f"{a} {p} {b}"), (4, f"{b} {a}")]
+
+
 @pytest.mark.parametrize("batch", [10_000, 7])
-@pytest.mark.parametrize("made", [rows, edited_copies])
+@pytest.mark.parametrize("made", [rows, edited_copies, composed])
 def test_repeated_passages_match_brute_force(spark, made, batch):
     words = {r[0]: (r[1] or "").split() for r in made()}
     at = {}
@@ -132,6 +138,9 @@ def test_repeated_passages_match_brute_force(spark, made, batch):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert {(r.doc_id, n) for r in got for n in range(r.start_word, r.end_word)} == wanted
+    classes = {(i, k): min(places)[0] for places in at.values() if len({i for i, _ in places}) > 1 for i, k in places}
+    runs = [((r.doc_id, k), r.class_id) for r in got for k in range(r.start_word, r.end_word - 49)]
+    assert len(runs) == len(classes) and dict(runs) == classes
 
 
 def test_license_notice_and_phrase(spark):
