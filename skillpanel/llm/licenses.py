@@ -41,6 +41,13 @@ NOTICES = [
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("cc-by-nc", "licensed under cc by nc"),
     ("cc-by", "licensed under a creative commons attribution international license"),
+    ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike international license"),
+    ("cc0", "cc0 1 0 universal"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("lgpl", "gnu lesser general public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("all-rights-reserved", "all rights reserved"),
 ]
 
 

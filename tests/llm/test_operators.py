@@ -150,6 +150,19 @@ def test_license_notice_and_phrase(spark):
     assert {m.label for m in got[1].notices} == {"cc-by-nc"} and got[2].notices == []
 
 
+@pytest.mark.parametrize("label, notice", [
+    ("all-rights-reserved", "Copyright 2020 Example. All rights reserved."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "CC0 1.0 Universal"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+])
+def test_usual_notices_are_known(spark, label, notice):
+    texts = spark.createDataFrame([(1, "x " * 40 + notice + " y" * 40)], "doc_id long, text string")
+    assert {m.label for m in licenses.scan_licenses(texts).first().notices} == {label}
+
+
 def test_sketches_estimate_containment(spark):
     text = " ".join(f"v{i}" for i in range(9000))
     part = " ".join(f"v{i}" for i in range(3000))
