@@ -154,11 +154,11 @@ def _shard_links(shard: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterat
         yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Links (a, b) between different fingerprints that differ in at most ``max_bits`` bits.
+def links_in_shards(sharded: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (a, b) between the fingerprints of each shard that differ in at most ``max_bits`` bits.
 
-    ``prints`` has a column print (long), each value once. Within a large
-    shard only as many links are returned as connect what is near.
+    ``sharded`` has rows (shard long, print long). Within a large shard only as
+    many links are returned as connect what is near.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,8 +172,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SH
         if len(shard):
             yield from _shard_links(shard, held, max_bits)
 
-    sharded = _shards(prints, max_bits, shard_rows).repartition("shard").sortWithinPartitions("shard", "print")
-    return sharded.mapInPandas(search, "a long, b long")
+    ordered = sharded.select("shard", "print").repartition("shard").sortWithinPartitions("shard", "print")
+    return ordered.mapInPandas(search, "a long, b long")
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Links (a, b) between different fingerprints that differ in at most ``max_bits`` bits.
+
+    ``prints`` has a column print (long), each value once.
+    """
+    return links_in_shards(_shards(prints, max_bits, shard_rows), max_bits)
 
 
 def near_groups(
