@@ -116,10 +116,14 @@ def ingest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _land_zipped(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    folder = job_folder(spark, "landed", panel_job.delivery_key(data_dir), "zipped")
+    return land_archives(spark, Delivery(spark, data_dir).zip_archives(), folder)
+
+
 def zipped_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lines of newly arrived zip archives; return all that has landed."""
-    folder = job_folder(spark, "landed", panel_job.delivery_key(data_dir), "zipped")
-    postings, skill_rows = land_archives(spark, Delivery(spark, data_dir).zip_archives(), folder)
+    postings, skill_rows = _land_zipped(spark, data_dir)
     postings = postings.select(F.lit(cat.POSTINGS_DATASET).alias("dataset"), "*")
     skill_rows = skill_rows.select(F.lit(cat.SKILLS_DATASET).alias("dataset"), "*")
     return postings.unionByName(skill_rows, allowMissingColumns=True)
@@ -382,6 +386,17 @@ def refresh_year_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_year_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From zip archives to panels: land new archives and add their years to the saved yearly panels.
+
+    A year is rebuilt from all of its archives that have landed so far, so later
+    archives of the same year take effect. Archives that don't unpack are listed by
+    ``zipped_delivery.unreadable_archives``.
+    """
+    postings, skill_rows = _land_zipped(spark, data_dir)
+    return panel_job.write_years(spark, postings, skill_rows, DEFAULT, panel_out(spark, "yearly", data_dir))
+
+
 def resume_yearly_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main batch job committed year by year; a rerun finishes what is missing."""
     return panel_job.resumable_panel_job(spark, data_dir, DEFAULT, panel_out(spark, "resumable", data_dir))

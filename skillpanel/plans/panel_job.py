@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.panels import PANEL_NAMES
@@ -37,7 +37,7 @@ class PanelInputs:
 
 # Version of the landed and written layouts; a new version never reuses
 # tables written under an older one.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def delivery_key(data_dir: str) -> str:
@@ -53,15 +53,14 @@ def choose_archives(delivery: Delivery, spec: PanelSpec) -> DataFrame:
 def head_per_archive(lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` lines of each archive, in stored line order.
 
-    The row_number filter is planned as a group limit: each task keeps at
-    most n lines per archive before the shuffle, so no archive's lines are
-    gathered in one place.
+    ``lines`` is read straight from files: a line's place is its file and its row
+    there, however Spark splits the files. The row_number filter is planned as a
+    group limit: each task keeps at most n lines per archive before the shuffle,
+    so no archive's lines are gathered in one place.
     """
-    from pyspark.sql import Window
-
-    ordered = lines.withColumn("_line", F.monotonically_increasing_id())
+    placed = lines.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_line"))
     w = Window.partitionBy("archive").orderBy("_line")
-    return ordered.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_line", "_rank")
+    return placed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_line", "_rank")
 
 
 def land_inputs(
@@ -79,10 +78,10 @@ def land_inputs(
     posting_lines, skill_lines = delivery.posting_lines(), delivery.skill_lines()
     if spec.rows_per_file is not None:
         # Only the chosen archives are ranked; there are at most two for each month.
-        wanted = F.broadcast(chosen.select(F.col("path").alias("archive")))
-        posting_lines, skill_lines = (x.join(wanted, "archive", "left_semi") for x in (posting_lines, skill_lines))
-        posting_lines = head_per_archive(posting_lines, spec.rows_per_file)
-        skill_lines = head_per_archive(skill_lines, spec.rows_per_file)
+        wanted = [r.path for r in chosen.select("path").collect()]
+        posting_lines, skill_lines = (
+            head_per_archive(x.where(F.col("archive").isin(wanted)), spec.rows_per_file) for x in (posting_lines, skill_lines)
+        )
     # The two landings are independent jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         p = pool.submit(land_postings, spark, posting_lines, chosen, f"{root}/postings")
@@ -127,30 +126,36 @@ def materialize_fact(spark: SparkSession, fact: DataFrame, spec: PanelSpec, path
     # Rebalance lets adaptive execution size the write tasks: a large year is
     # split over several tasks and small ones share one, so each year gets a
     # few well-sized files instead of one file per shuffle task.
-    fact.select(*keep).hint("rebalance", "t").write.mode("overwrite").partitionBy("t").parquet(path)
-    return spark.read.parquet(path)
+    kept = fact.select(*keep)
+    kept.hint("rebalance", "t").write.mode("overwrite").partitionBy("t").parquet(path)
+    # Without any row there is no file to take the schema from.
+    return spark.read.schema(kept.schema).parquet(path)
 
 
 def write_fact_panels(
-    fact: DataFrame, spec: PanelSpec, out_root: str, schemas: dict, oes: bool, replace_years_only: bool = False
+    spark: SparkSession, fact: DataFrame, spec: PanelSpec, out_root: str, schemas: dict, oes: bool, year: int | None = None
 ) -> str:
     """Write the eight panels of a fact; returns their folder.
 
-    Counts and weights of a level come from one aggregate, kept until both are written.
+    Counts and weights of a level come from one aggregate, written once: by employer
+    it can be nearly as large as the fact. With ``year``, only that year is replaced.
     """
-    levels = {level: table.persist() for level, table in pipeline.level_tables(fact, spec).items()}
-    try:
-        tables = pipeline.build_panels(fact, spec, oes, levels)
-        return panel_files.write_panels(tables, out_root, spec, schemas, replace_years_only)
-    finally:
-        for table in levels.values():
-            table.unpersist()
+    stored = f"{out_root}/_levels/{spec.folder}" + ("" if year is None else f"_t{year}")
+
+    def store(level: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{stored}/{level}")
+        return spark.read.schema(table.schema).parquet(f"{stored}/{level}")
+
+    levels = pipeline.level_tables(fact, spec)
+    with ThreadPoolExecutor(max_workers=len(levels)) as pool:
+        levels = dict(zip(levels, pool.map(store, levels, levels.values()), strict=True))
+    return panel_files.write_panels(pipeline.build_panels(fact, spec, oes, levels), out_root, spec, schemas, year)
 
 
 def stacked_from_folder(
     spark: SparkSession, folder: str, spec: PanelSpec, schemas: dict, types: dict, years: list[int] | None = None
 ) -> DataFrame:
-    tables = panel_files.read_panels(spark, folder, schemas)
+    tables = panel_files.read_panels(spark, folder, schemas, spec.prefix)
     if years is not None:
         tables = {k: v.where(F.col("t").isin(years)) for k, v in tables.items()}
     return pipeline.stack_panels(tables, spec, types)
@@ -175,36 +180,94 @@ def run_panel_job(
     fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}")
     has_oes = inputs.oes is not None
     schemas = panel_schemas(spec, fact, has_oes)
-    folder = write_fact_panels(fact, spec, out_root, schemas, has_oes)
+    folder = write_fact_panels(spark, fact, spec, out_root, schemas, has_oes)
     return stacked_from_folder(spark, folder, spec, schemas, pipeline.dim_types(fact, spec))
 
 
-def refresh_year(
+def write_year(
     spark: SparkSession,
-    data_dir: str,
+    postings: DataFrame,
+    skills: DataFrame,
     spec: PanelSpec,
     out_root: str,
     year: int,
     inputs: PanelInputs | None = None,
+    signature: str = "",
 ) -> DataFrame:
-    """Rebuild one year's panels from all its months; other years' files stay.
+    """Build one year's panels from its posting and skill rows; other years' files stay.
 
-    The year's months are landed again, its panels recomputed and written
-    with dynamic partition overwrite, which replaces only that year's folders.
+    Each panel's folder of that year is replaced, also by nothing if no rows are left.
+    The year counts as open until all panels are written; then it is committed
+    with the signature of its inputs.
     """
     inputs = inputs or PanelInputs()
-    year_spec = PanelSpec(**{**spec.__dict__, "years": (int(year),)})
-    delivery = Delivery(spark, data_dir)
-    chosen = choose_archives(delivery, year_spec)
-    postings, skills = land_inputs(spark, delivery, chosen, year_spec, data_dir)
-    fact = materialize_fact(
-        spark, _fact(postings, skills, year_spec, inputs), year_spec, f"{out_root}/_fact/{spec.folder}_t{int(year)}"
-    )
+    folder = panel_files.panel_folder(out_root, spec)
+    panel_files.mark_year(spark, folder, year, None)
+    fact = materialize_fact(spark, _fact(postings, skills, spec, inputs), spec, f"{out_root}/_fact/{spec.folder}_t{year}")
     has_oes = inputs.oes is not None
-    schemas = panel_schemas(year_spec, fact, has_oes)
-    folder = write_fact_panels(fact, year_spec, out_root, schemas, has_oes, replace_years_only=True)
-    panel_files.commit_year(spark, folder, int(year))
-    return stacked_from_folder(spark, folder, spec, schemas, pipeline.dim_types(fact, spec), [int(year)])
+    schemas = panel_schemas(spec, fact, has_oes)
+    write_fact_panels(spark, fact, spec, out_root, schemas, has_oes, year)
+    panel_files.mark_year(spark, folder, year, signature)
+    return stacked_from_folder(spark, folder, spec, schemas, pipeline.dim_types(fact, spec), [year])
+
+
+def write_years(spark: SparkSession, postings: DataFrame, skills: DataFrame, spec: PanelSpec, out_root: str) -> DataFrame:
+    """Build the panels of every year that has rows, and add them to the saved ones; return those years."""
+    # Calendar years: a handful at most.
+    years = sorted(r.t for r in postings.select("t").union(skills.select("t")).distinct().collect())
+    for year in years:
+        own = F.col("t") == year
+        write_year(spark, postings.where(own), skills.where(own), spec, out_root, year)
+    types = posting_dim_types(spec)
+    if not years:
+        return pipeline.stack_panels(pipeline.build_panels(_fact(postings, skills, spec, PanelInputs()), spec), spec, types)
+    return reload_panels(spark, panel_files.panel_folder(out_root, spec), spec, types).where(F.col("t").isin(years))
+
+
+def refresh_year(
+    spark: SparkSession,
+    data_dir: str,
+    spec: PanelSpec,
+    out_root: str,
+    year: int,
+    inputs: PanelInputs | None = None,
+    signature: str = "",
+) -> DataFrame:
+    """Rebuild one year's panels from all its months, landed again; other years' files stay."""
+    year = int(year)
+    delivery = Delivery(spark, data_dir)
+    year_spec = replace(spec, years=(year,))
+    postings, skills = land_inputs(spark, delivery, choose_archives(delivery, year_spec), year_spec, data_dir)
+    return write_year(spark, postings, skills, year_spec, out_root, year, inputs, signature)
+
+
+def content_sums(rows: DataFrame) -> list:
+    """Aggregates that tell tables of different rows apart, in whatever order rows stand."""
+    mixed = F.xxhash64(*rows.columns)
+    # Signed halves: their sums stay far from a long's limits.
+    return [F.count("*"), F.sum(F.shiftright(mixed, 32)), F.sum(F.shiftright(F.shiftleft(mixed, 32), 32))]
+
+
+def year_signatures(
+    delivery: Delivery, chosen: DataFrame, spec: PanelSpec, inputs: PanelInputs | None = None
+) -> dict[int, str]:
+    """For each chosen year, a digest of all that its panels are made from.
+
+    That is the chosen archives and their lines, the side tables and the job's
+    settings. Lines are read once; each task sends on a few sums for each year.
+    """
+    years: dict[int, list] = {}
+    # At most one archive per dataset and month.
+    for r in chosen.orderBy("t", "dataset", "m").collect():
+        years.setdefault(r.t, []).append(r.path)
+    for dataset, lines in ((cat.POSTINGS_DATASET, delivery.posting_lines()), (cat.SKILLS_DATASET, delivery.skill_lines())):
+        of_year = lines.join(F.broadcast(cat.archives_of(chosen, dataset)), "archive")
+        for r in of_year.groupBy("t").agg(*content_sums(lines)).collect():
+            years[r.t].append((dataset, *r[1:]))
+    side = inputs or PanelInputs()
+    tables = [None if x is None else tuple(x.agg(*content_sums(x)).first()) for x in (side.oes, side.predictions, side.taxonomy)]
+    settings = (LAYOUT_VERSION, replace(spec, years=()), tables)
+    return {t: hashlib.sha256(repr((settings, known)).encode()).hexdigest() for t, known in years.items()}
 
 
 def resumable_panel_job(
@@ -217,39 +280,37 @@ def resumable_panel_job(
     """The panel job done and committed one year at a time.
 
     Each year is landed, built, written and marked committed before the next one
-    starts, so a stop loses at most the year in progress. A rerun skips
-    committed years and replaces any partial files of the others; readers only
-    see committed years.
+    starts, so a stop loses at most the year in progress. A rerun skips years
+    committed with the same inputs and builds the others anew; readers only see
+    committed years.
     """
-    chosen = choose_archives(Delivery(spark, data_dir), spec)
+    delivery = Delivery(spark, data_dir)
+    chosen = choose_archives(delivery, spec)
     cat.check_skills_present(chosen)
     folder = panel_files.panel_folder(out_root, spec)
-    done = set(panel_files.committed_years(spark, folder))
-    # The chosen years are a handful of calendar years: safe to list.
-    years = sorted(r.t for r in chosen.select("t").distinct().collect())
-    for year in years:
-        if year not in done:
-            refresh_year(spark, data_dir, spec, out_root, year, inputs)
+    done = panel_files.committed_years(spark, folder)
+    signatures = year_signatures(delivery, chosen, spec, inputs)
+    for year, signature in sorted(signatures.items()):
+        if done.get(year) != signature:
+            refresh_year(spark, data_dir, spec, out_root, year, inputs, signature)
     stacked = reload_panels(spark, folder, spec, posting_dim_types(spec), inputs is not None and inputs.oes is not None)
-    return stacked.where(F.col("t").isin([y for y in panel_files.committed_years(spark, folder) if y in years]))
+    return stacked.where(F.col("t").isin(list(signatures)))
 
 
 def reload_panels(
     spark: SparkSession, folder: str, spec: PanelSpec, dim_types: dict[str, str], oes: bool = False
 ) -> DataFrame:
     """Read a written panel folder back with declared schemas, stacked."""
-    from skillpanel.sources import panel_files as pf
-
     mean_std = pipeline.WAGE_MEAN_STD if spec.advertised_wages else ()
     cell_mean_only = pipeline.OES_WEIGHTED if oes else ()
     schemas = {}
     for name in PANEL_NAMES:
         if name == "cell_summary":
-            schemas[name] = pf.panel_schema(name, spec, dim_types, mean_std, cell_mean_only)
+            schemas[name] = panel_files.panel_schema(name, spec, dim_types, mean_std, cell_mean_only)
         elif name == "year_summary":
-            schemas[name] = pf.panel_schema(name, spec, dim_types, mean_std + cell_mean_only, ())
+            schemas[name] = panel_files.panel_schema(name, spec, dim_types, mean_std + cell_mean_only, ())
         else:
-            schemas[name] = pf.panel_schema(name, spec, dim_types)
+            schemas[name] = panel_files.panel_schema(name, spec, dim_types)
     return stacked_from_folder(spark, folder, spec, schemas, dim_types)
 
 

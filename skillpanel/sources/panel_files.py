@@ -48,6 +48,7 @@ TSV_READ = {
 }
 
 COMMIT_FOLDER = "_committed_years"
+COMMIT_SCHEMA = "t int, signature string"
 YEAR_FOLDER = "year"
 
 
@@ -78,21 +79,20 @@ def panel_schema(
     return T.StructType(fields)
 
 
-def write_panel(table: DataFrame, path: str, schema: T.StructType, replace_years_only: bool) -> None:
+def write_panel(table: DataFrame, path: str, schema: T.StructType, year: int | None = None) -> None:
     """Write one panel, partitioned by year.
 
-    ``replace_years_only`` replaces just the years present in ``table``;
-    otherwise the whole panel folder is overwritten.
+    With ``year``, only that year's folder is replaced, also if ``table`` has no
+    rows; otherwise the whole panel folder is.
     """
     ordered = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if year is not None:
+        ordered.hint("rebalance").write.mode("overwrite").options(**TSV_WRITE).csv(f"{path}/{YEAR_FOLDER}={year}")
+        return
     # Rebalance by year: adaptive execution merges small outputs and splits
     # large years, giving a few well-sized files per year folder.
-    writer = ordered.withColumn(YEAR_FOLDER, F.col("t")).hint("rebalance", YEAR_FOLDER).write.mode("overwrite")
-    if replace_years_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.options(**TSV_WRITE).partitionBy(YEAR_FOLDER).csv(path)
+    whole = ordered.withColumn(YEAR_FOLDER, F.col("t")).hint("rebalance", YEAR_FOLDER).write.mode("overwrite")
+    whole.option("partitionOverwriteMode", "static").options(**TSV_WRITE).partitionBy(YEAR_FOLDER).csv(path)
 
 
 def restore_empty_text(df: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def write_panels(
     root: str,
     spec: PanelSpec,
     schemas: dict[str, T.StructType],
-    replace_years_only: bool = False,
+    year: int | None = None,
 ) -> str:
     """Write the eight panels below ``root/<dims>_<grain>``; returns that folder.
 
@@ -136,7 +136,7 @@ def write_panels(
     folder = panel_folder(root, spec)
     with ThreadPoolExecutor(max_workers=len(PANEL_NAMES)) as pool:
         futures = [
-            pool.submit(write_panel, tables[name], f"{folder}/{name}", schemas[name], replace_years_only)
+            pool.submit(write_panel, tables[name], f"{folder}/{spec.prefix}{name}", schemas[name], year)
             for name in PANEL_NAMES
         ]
         for f in futures:
@@ -144,21 +144,23 @@ def write_panels(
     return folder
 
 
-def read_panels(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+def read_panels(
+    spark: SparkSession, folder: str, schemas: dict[str, T.StructType], prefix: str = ""
+) -> dict[str, DataFrame]:
     """Read the eight panels of a panel folder back with declared schemas."""
-    return {name: read_panel(spark, f"{folder}/{name}", schemas[name]) for name in PANEL_NAMES}
+    return {name: read_panel(spark, f"{folder}/{prefix}{name}", schemas[name]) for name in PANEL_NAMES}
 
 
-def commit_year(spark: SparkSession, folder: str, year: int) -> None:
-    """Record that all panels of ``year`` are written (one small marker table)."""
-    marker = spark.createDataFrame([(int(year),)], "t int")
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{COMMIT_FOLDER}/year={int(year)}")
+def mark_year(spark: SparkSession, folder: str, year: int, signature: str | None) -> None:
+    """Record the inputs that a year's panels are written from; None while they are being written."""
+    marker = spark.createDataFrame([(year, signature)], COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{COMMIT_FOLDER}/year={year}")
 
 
-def committed_years(spark: SparkSession, folder: str) -> list[int]:
-    """Years whose panels were completely written (one marker per year)."""
+def committed_years(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Years whose panels were completely written, with the signature of their inputs."""
     try:
-        rows = spark.read.parquet(f"{folder}/{COMMIT_FOLDER}").select("t").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r.t for r in rows)
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{folder}/{COMMIT_FOLDER}").where("signature IS NOT NULL").collect()
+    except AnalysisException:  # nothing was committed yet
+        return {}
+    return {r.t: r.signature for r in rows}

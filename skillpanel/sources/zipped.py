@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import csv
 import io
+import warnings
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +24,12 @@ from pyspark.sql import types as T
 
 CHUNK_ROWS = 200_000
 
+# What reading an archive raises when it is cut off, damaged or not a table.
+BROKEN = (
+    zipfile.BadZipFile, zlib.error, EOFError,
+    pd.errors.ParserError, pd.errors.ParserWarning, pd.errors.EmptyDataError,
+)
+
 
 def _open(uri: str):
     from pyarrow import fs
@@ -38,9 +46,17 @@ def _read_archive(uri: str, rename: dict[str, str], columns: list[str], rows_per
 def member_lines(
     archive: zipfile.ZipFile, rename: dict[str, str], columns: list[str], rows_per_file: int | None = None
 ) -> Iterator[pd.DataFrame]:
-    """The lines of an archive's file as text, in chunks; columns it lacks are null."""
-    member = next(n for n in archive.namelist() if not n.endswith("/"))
-    with archive.open(member) as handle:
+    """The lines of an archive's file as text, in chunks; columns it lacks are null.
+
+    Raises an error named in ``BROKEN`` when the archive has no file, or the file no
+    header, a line with more fields than the header or a quote that never closes.
+    """
+    member = next((n for n in archive.namelist() if not n.endswith("/")), None)
+    if member is None:
+        raise zipfile.BadZipFile("no file in the archive")
+    with archive.open(member) as handle, warnings.catch_warnings():
+        # Without an index column, pandas only warns of surplus fields.
+        warnings.simplefilter("error", pd.errors.ParserWarning)
         text = io.TextIOWrapper(handle, encoding="latin-1", newline="")
         chunks = pd.read_csv(
             text,
@@ -49,6 +65,7 @@ def member_lines(
             keep_default_na=False,
             na_filter=False,
             quoting=csv.QUOTE_MINIMAL,
+            index_col=False,
             chunksize=CHUNK_ROWS,
             nrows=rows_per_file,
         )

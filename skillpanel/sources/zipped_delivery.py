@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import io
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from skillpanel.sources.catalog import POSTINGS_DATASET, SKILLS_DATASET, catalog_archives
 from skillpanel.sources.postings import POSTING_SCHEMA, VENDOR_POSTING_COLUMNS, conform_posting_lines
 from skillpanel.sources.skills import SKILL_SCHEMA, VENDOR_SKILL_COLUMNS, conform_skill_lines
-from skillpanel.sources.zipped import member_lines
+from skillpanel.sources.zipped import BROKEN, member_lines
 
 # One row of each landed archive is no line of it: it tells which content landed
 # and, in problem, why an archive gave no lines ('' for a sound one).
@@ -33,7 +32,8 @@ def unpack_archives(archives: DataFrame, vendor: dict[str, str]) -> DataFrame:
     """The lines of archives (archive, t, m, version, content) as text columns.
 
     ``vendor`` gives our name for each of the vendor's; headers may use either.
-    An archive is checked as a whole first; one that doesn't unpack gives no lines.
+    An archive is read through once before its lines are given, so one that is
+    damaged anywhere gives no lines, and the others land all the same.
     """
     columns = list(vendor.values())
     fields = [f.split()[0] for f in ARCHIVE_FIELDS.split(", ")]
@@ -44,12 +44,12 @@ def unpack_archives(archives: DataFrame, vendor: dict[str, str]) -> DataFrame:
                 known = {"archive": row.archive, "t": row.t, "m": row.m}
                 try:
                     with zipfile.ZipFile(io.BytesIO(row.content)) as archive:
-                        if damaged := archive.testzip():
-                            raise zipfile.BadZipFile(f"{damaged} is damaged")
+                        for _ in member_lines(archive, vendor, columns):
+                            pass
                         for lines in member_lines(archive, vendor, columns):
                             yield lines.assign(**known, version=None, problem=None).astype(object)
                     problem = ""
-                except (zipfile.BadZipFile, zlib.error, EOFError, StopIteration) as error:
+                except BROKEN as error:
                     problem = str(error) or type(error).__name__
                 yield pd.DataFrame([known | {"version": row.version, "problem": problem}], columns=[*columns, "t", "m", *fields], dtype=object)
 

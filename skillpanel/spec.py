@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Years the delivery covers by default: 2007, then 2010 through 2020.
 DEFAULT_YEARS = (2007, *range(2010, 2021))
@@ -31,7 +31,6 @@ class PanelSpec:
     exclude_naics2: tuple[int, ...] = ()
     advertised_wages: bool = False
     rows_per_file: int | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         if self.grain not in ("year", "month"):
@@ -58,6 +57,11 @@ class PanelSpec:
         name = "_".join(self.dims) + ("_y" if self.grain == "year" else "_m")
         return name + ("_wage" if self.advertised_wages else "")
 
+    @property
+    def prefix(self) -> str:
+        """What table names begin with: tables of sample runs stand apart from those of full runs."""
+        return "" if self.rows_per_file is None else "test_"
+
     def uses(self, fragment: str) -> bool:
         """True when any dim name contains ``fragment``; cleaning keys off this."""
         return any(fragment in d for d in self.dims)

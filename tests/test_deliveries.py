@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillpanel.operators.survey import UnknownSurveyYear, prepare_oes
-from skillpanel.plans import jobs
+from skillpanel.plans import jobs, panel_job
 from skillpanel.sources.delivery import Delivery
 from skillpanel.sources.redelivery import redelivery_changes
 from skillpanel.sources.survey_files import add_survey_year
 from skillpanel.sources.zipped_delivery import land_archives, unreadable_archives
+from skillpanel.spec import PanelSpec
 
 
 def zipped(text: str) -> bytearray:
@@ -37,6 +38,42 @@ def test_archives_land_once_in_any_order(spark, scratch):
     assert [r.archive for r in unreadable_archives(spark, scratch).collect()] == ["Skill/2021/s_2021-04_00.zip"]
 
 
+def test_broken_archives_stop_no_other(spark, scratch):
+    # Made-up archives: no lines at all, surplus fields early and late, a quote left open, no file inside.
+    head = "skill\tjob_id\r\n"
+    nothing = io.BytesIO()
+    zipfile.ZipFile(nothing, "w").close()
+    broken = {
+        "empty": zipped(""), "early": zipped(head + "SQL\t7\t8\r\n"), "late": zipped(head + "SQL\t7\r\n" * 3 + "SQL\t7\t8\r\n"),
+        "open": zipped(head + 'SQL\t7\r\n"C\t7\r\n'), "none": bytearray(nothing.getvalue()),
+    }
+    rows = [(f"Skill/2021/{name}_2021-05.zip", content) for name, content in broken.items()]
+    sound = [("Skill/2021/sound_2021-05.zip", zipped(head + "SQL\t7\r\n")), ("Skill/2021/header_2021-05.zip", zipped(head))]
+    _, skills = land_archives(spark, spark.createDataFrame(rows + sound, "path string, content binary"), scratch)
+    assert [(r.job_id, r.s) for r in skills.collect()] == [(7, "SQL")]
+    assert sorted(r.archive for r in unreadable_archives(spark, scratch).collect()) == sorted(path for path, _ in rows)
+
+
+def test_delivered_years_join_the_saved_panels(spark, scratch):
+    # Made-up postings whose skills come in other archives of the same month.
+    def archives(year, skill):
+        main = zipped("job_id\tsoc\tnaics3\r\n7\t11-1011\t541\r\n8\t11-1011\t541\r\n")
+        first, second = zipped("skill\tjob_id\r\nSQL\t7\r\n"), zipped(f"skill\tjob_id\r\n{skill}\t7\r\n{skill}\t8\r\n")
+        return [(f"Main/{year}/p_{year}-03_00.zip", main), (f"Skill/{year}/s_{year}-03_00.zip", first), (f"Skill/{year}/s_{year}-03_01.zip", second)]
+
+    def panels(files):
+        postings, skills = land_archives(spark, spark.createDataFrame(files, "path string, content binary"), f"{scratch}/landed")
+        stacked = panel_job.write_years(spark, postings, skills, PanelSpec(), f"{scratch}/out")
+        return {(r.t, r.item): r.value for r in stacked.where("panel = 'skill_weights'").collect()}
+
+    assert panels(archives(2021, "C")[:2]) == {(2021, "SQL"): 1.0}
+    assert panels(archives(2021, "C")) == {(2021, "SQL"): 0.5, (2021, "C"): 1.5}
+    assert panels(archives(2022, "R")) == {(2021, "SQL"): 0.5, (2021, "C"): 1.5, (2022, "SQL"): 0.5, (2022, "R"): 1.5}
+    nothing = spark.createDataFrame([], "path string, content binary")
+    postings, skills = land_archives(spark, nothing, f"{scratch}/none")
+    assert panel_job.write_years(spark, postings, skills, PanelSpec(), f"{scratch}/none").count() == 0
+
+
 def test_zipped_delivery_job(spark, small):
     first = jobs.zipped_delivery_ingest(spark, small)
     n = first.count()

@@ -78,13 +78,17 @@ def test_panel_files_round_trip_text_exactly(spark, scratch):
     rows = [("Acme\tInc", 2015, "Café ", 3), ('Say "Hi" Ltd', 2015, "", 1), ("  ", 2016, "05", 2), ("x\x85y", 2016, "Älv", 4)]
     table = spark.createDataFrame(rows, "firm string, t int, s string, n long")
     schema = panel_files.panel_schema("skill_counts", spec, {"firm": "string"})
-    panel_files.write_panel(table, f"{scratch}/p", schema, replace_years_only=False)
+    panel_files.write_panel(table, f"{scratch}/p", schema)
     back = panel_files.read_panel(spark, f"{scratch}/p", schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     # Replacing one year leaves the other untouched.
-    panel_files.write_panel(table.where("t = 2016").withColumn("n", F.lit(9).cast("long")), f"{scratch}/p", schema, True)
+    panel_files.write_panel(table.where("t = 2016").withColumn("n", F.lit(9).cast("long")), f"{scratch}/p", schema, 2016)
     got = sorted((r.t, r.n) for r in panel_files.read_panel(spark, f"{scratch}/p", schema).collect())
     assert got == [(2015, 1), (2015, 3), (2016, 9), (2016, 9)]
+    # A year left without rows loses its old ones.
+    panel_files.write_panel(table.limit(0), f"{scratch}/p", schema, 2016)
+    got = sorted((r.t, r.n) for r in panel_files.read_panel(spark, f"{scratch}/p", schema).collect())
+    assert got == [(2015, 1), (2015, 3)]
 
 
 def test_stack_panels_keeps_null_values(spark):
