@@ -20,3 +20,18 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """
     n = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def last_of_chains(links: DataFrame, start: str, next: str) -> DataFrame:
+    """Follow links from ``start`` to ``next`` to the end of each chain: rows (start, next) with the last one.
+
+    Chains don't run in circles. Each round doubles how far a row looks ahead, and
+    is written, so chains end after a few rounds and a lost executor costs one.
+    """
+    ahead = links.select(start, next).checkpoint()
+    while True:
+        further = ahead.select(F.col(start).alias(next), F.col(next).alias("_further"))
+        ahead = ahead.join(further, next, "left").select(start, F.coalesce("_further", next).alias(next), "_further").checkpoint()
+        if ahead.where("_further IS NOT NULL").isEmpty():
+            return ahead.select(start, next)
+        ahead = ahead.drop("_further")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpanel.operators.joins import broadcast_if_small
@@ -80,3 +80,19 @@ def join_oes(postings: DataFrame, oes: DataFrame) -> DataFrame:
             "wage_h_weighted": F.col("h_mean") * F.col("emp_share"),
         }
     )
+
+
+def join_latest_oes(postings: DataFrame, oes: DataFrame) -> DataFrame:
+    """Attach the latest survey wages known for a posting's occupation in its year.
+
+    A survey year holds until the occupation's next one, so years without a survey
+    take the last one before them, never a later one. Adds survey_year, a_mean,
+    h_mean and emp_share. The survey table is broadcast after a size check.
+    """
+    later = Window.partitionBy("occ_code").orderBy("year").rangeBetween(1, Window.unboundedFollowing)
+    survey = oes.select(
+        F.col("occ_code").alias("soc"), F.col("year").alias("survey_year"), F.min("year").over(later).alias("_until"),
+        "a_mean", "h_mean", "emp_share",
+    )
+    known = (F.col("t") >= F.col("survey_year")) & (F.col("_until").isNull() | (F.col("t") < F.col("_until")))
+    return postings.join(broadcast_if_small(survey), "soc").where(known).drop("_until")

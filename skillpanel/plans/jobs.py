@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpanel.functions import normalize_employer, null_if_missing, null_if_sentinel
-from skillpanel.operators import analysis, cleaning, demand, moments, panels, skills, survey, wages
+from skillpanel.operators import (
+    analysis, bundles, cleaning, complexity, demand, employer_names, moments, panels, skills, survey, trends, vacancies, wages,
+)
 from skillpanel.plans import panel_job, pipeline
 from skillpanel.plans.panel_job import PanelInputs
 from skillpanel.sources import catalog as cat
@@ -160,9 +162,13 @@ def soc_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.soc_hierarchy(postings_of(spark, data_dir)).select(*SOC_COLUMNS)
 
 
+def _civil_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings with an occupation outside the military."""
+    return cleaning.exclude_soc(cleaning.soc_hierarchy(postings_of(spark, data_dir)), cleaning.MILITARY_SOC2)
+
+
 def exclude_military(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = cleaning.exclude_soc(cleaning.soc_hierarchy(postings_of(spark, data_dir)), cleaning.MILITARY_SOC2)
-    return p.select(*SOC_COLUMNS)
+    return _civil_postings(spark, data_dir).select(*SOC_COLUMNS)
 
 
 def postings_with_employer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,3 +586,36 @@ def employer_skill_concentration(spark: SparkSession, data_dir: str) -> DataFram
 
 def skill_wage_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.skill_wage_premium(wages.advertised_wages(postings_of(spark, data_dir)), skills_of(spark, data_dir))
+
+
+def skill_demand_shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.skill_demand_shift_share(fact_of(spark, data_dir)).select("t", "s", "prev_t", "change", "within", "between")
+
+
+def skill_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.skill_trend_breaks(fact_of(spark, data_dir))
+
+
+def occupation_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complexity.occupation_complexity(fact_of(spark, data_dir))
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bundles.skill_bundles(skills_of(spark, data_dir))
+
+
+def employer_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return employer_names.employer_name_typos(postings_of(spark, data_dir))
+
+
+def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.vacancy_spells(postings_of(spark, data_dir))
+
+
+def labor_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.labor_market_concentration(_civil_postings(spark, data_dir))
+
+
+def postings_with_latest_oes_wages(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = wages.join_latest_oes(_civil_postings(spark, data_dir), prepared_oes(spark, data_dir))
+    return joined.select("job_id", "t", "m", "soc", "survey_year", "a_mean", "h_mean", "emp_share")

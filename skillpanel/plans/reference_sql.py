@@ -609,6 +609,89 @@ FROM r WHERE similarity > 0 QUALIFY rank <= 5""",
     "",
 )
 
+SKILL_DEMAND_SHIFT_SHARE = _q(
+    """,
+w AS (SELECT t, soc6 AS o, s, sum(1.0 / s_n) AS w FROM fact GROUP BY ALL),
+o AS (SELECT t, o, sum(w) AS wo, sum(w) / (SELECT sum(w) FROM w x WHERE x.t = w.t) AS e FROM w GROUP BY t, o),
+y AS (SELECT t, lag(t) OVER (ORDER BY t) AS prev_t FROM (SELECT DISTINCT t FROM w)),
+k AS (SELECT DISTINCT y.t, y.prev_t, w.o, w.s FROM y JOIN w ON w.t = y.t OR w.t = y.prev_t WHERE prev_t IS NOT NULL),
+v AS (SELECT k.*, coalesce(a.e, 0) AS e1, coalesce(b.e, 0) AS e0,
+        coalesce(wa.w, 0) / a.wo AS q1, coalesce(wb.w, 0) / b.wo AS q0
+      FROM k LEFT JOIN o a ON a.t = k.t AND a.o = k.o LEFT JOIN o b ON b.t = k.prev_t AND b.o = k.o
+      LEFT JOIN w wa ON wa.t = k.t AND wa.o = k.o AND wa.s = k.s
+      LEFT JOIN w wb ON wb.t = k.prev_t AND wb.o = k.o AND wb.s = k.s),
+p AS (SELECT *, coalesce(q1, q0) AS p1, coalesce(q0, q1) AS p0 FROM v)
+SELECT t, s, prev_t, round(sum(p1 * e1) - sum(p0 * e0), 12) AS change,
+       round(sum((p1 - p0) * (e1 + e0) / 2), 12) AS "within", round(sum((e1 - e0) * (p1 + p0) / 2), 12) AS "between"
+FROM p GROUP BY t, s, prev_t"""
+)
+SKILL_TREND_BREAKS = _q(
+    """,
+y AS (SELECT t, sum(1.0 / s_n) AS w FROM fact GROUP BY t),
+g AS (SELECT y.t, k.s, coalesce(w.w, 0) / y.w AS v FROM y CROSS JOIN (SELECT DISTINCT s FROM fact) k
+      LEFT JOIN (SELECT t, s, sum(1.0 / s_n) AS w FROM fact GROUP BY ALL) w ON w.t = y.t AND w.s = k.s),
+b AS (SELECT t AS b FROM y WHERE (SELECT count(*) FROM y x WHERE x.t < y.t) >= 3 AND (SELECT count(*) FROM y x WHERE x.t >= y.t) >= 3),
+l AS (SELECT s, b, g.t >= b AS later, regr_slope(v, t) AS k, avg(v) AS mv, avg(t) AS mt FROM g CROSS JOIN b GROUP BY ALL),
+e AS (SELECT s, b, sum(power(v - mv - k * (g.t - mt), 2)) AS two, max(k) FILTER (WHERE NOT later) AS k0, max(k) FILTER (WHERE later) AS k1
+      FROM g JOIN l USING (s) WHERE later = (g.t >= b) GROUP BY s, b),
+a AS (SELECT s, regr_slope(v, t) AS k, avg(v) AS mv, avg(t) AS mt FROM g GROUP BY s),
+o AS (SELECT s, sum(power(v - mv - k * (t - mt), 2)) AS one FROM g JOIN a USING (s) GROUP BY s)
+SELECT s, b AS break_year, round(k0, 12) AS slope_before, round(k1, 12) AS slope_after, round(1 - two / one, 9) AS gain
+FROM e JOIN o USING (s) WHERE one >= 1e-24
+QUALIFY row_number() OVER (PARTITION BY s ORDER BY round(two, 24), b) = 1"""
+)
+_MEANS = """
+s{n} AS (SELECT s, avg(v) AS v FROM r JOIN o{n} USING (soc6) GROUP BY s),
+o{m} AS (SELECT soc6, avg(v) AS v FROM r JOIN s{n} USING (s) GROUP BY soc6),"""
+OCCUPATION_COMPLEXITY = _q(
+    """,
+c AS (SELECT soc6, s, count(*) AS n FROM fact GROUP BY ALL),
+r AS MATERIALIZED (SELECT soc6, s FROM c WHERE n * (SELECT sum(n) FROM c) >= (SELECT sum(n) FROM c x WHERE x.soc6 = c.soc6) * (SELECT sum(n) FROM c x WHERE x.s = c.s)),
+o0 AS (SELECT soc6, count(*) AS v FROM r GROUP BY soc6),"""
+    + "".join(_MEANS.format(n=n, m=n + 1) for n in range(5))
+    + """
+f AS (SELECT 'occupation' AS kind, soc6 AS item, v FROM o5
+      UNION ALL SELECT 'skill', s, avg(v) FROM r JOIN o5 USING (soc6) GROUP BY s)
+SELECT kind, item, round(coalesce((v - avg(v) OVER k) / nullif(stddev_pop(v) OVER k, 0), 0), 6) AS score
+FROM f WINDOW k AS (PARTITION BY kind)"""
+)
+VACANCY_SPELLS = _q(
+    """,
+l AS (SELECT DISTINCT job_id, t * 12 + m - 1 AS i FROM ip WHERE job_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN i - lag(i) OVER (PARTITION BY job_id ORDER BY i) <= 2 THEN 0 ELSE 1 END AS new FROM l),
+n AS (SELECT *, sum(new) OVER (PARTITION BY job_id ORDER BY i) AS spell FROM g)
+SELECT job_id, make_date(min(i) // 12, min(i) % 12 + 1, 1) AS first_month, make_date(max(i) // 12, max(i) % 12 + 1, 1) AS last_month,
+       CAST(max(i) - min(i) + 1 AS INTEGER) AS months, max(i) = (SELECT max(i) FROM l) AS still_open
+FROM n GROUP BY job_id, spell"""
+)
+LABOR_MARKET_CONCENTRATION = _q(
+    f"""
+SELECT soc6, msa, t, CAST(count(*) AS BIGINT) AS employers, CAST(sum(n) AS BIGINT) AS postings, sum(n * n) / (sum(n) * sum(n)) AS hhi
+FROM (SELECT soc6, msa, t, {_NORM.replace('employer', 'firm')} AS firm_norm, count(DISTINCT job_id) AS n
+      FROM mil_p WHERE job_id IS NOT NULL AND firm IS NOT NULL AND msa IS NOT NULL GROUP BY ALL)
+GROUP BY soc6, msa, t"""
+)
+POSTINGS_WITH_LATEST_OES_WAGES = _q(
+    """
+SELECT p.job_id, p.t, p.m, p.soc, o.year AS survey_year, o.a_mean, o.h_mean, o.emp_share
+FROM mil_p p JOIN oes_r o ON p.soc = o.occ_code
+WHERE o.year = (SELECT max(year) FROM oes_r x WHERE x.occ_code = p.soc AND x.year <= p.t)"""
+)
+EMPLOYER_NAME_TYPOS = _q(
+    f""",
+n AS (SELECT {_NORM.replace('employer', 'firm')} AS a, CAST(count(*) AS BIGINT) AS n FROM ip WHERE firm IS NOT NULL GROUP BY ALL),
+m AS (SELECT x.a, y.a AS b FROM n x JOIN n y ON y.n >= 10 * x.n AND length(x.a) >= 8 AND abs(length(x.a) - length(y.a)) <= 1
+      WHERE damerau_levenshtein(x.a, y.a) <= 4  -- of bytes; characters have up to four
+        AND len(list_filter(range(greatest(length(x.a), length(y.a))), lambda i: CASE length(x.a) - length(y.a)
+          WHEN 1 THEN left(x.a, i) || substr(x.a, i + 2) = y.a
+          WHEN -1 THEN left(y.a, i) || substr(y.a, i + 2) = x.a
+          ELSE (left(x.a, i) = left(y.a, i) AND substr(x.a, i + 2) = substr(y.a, i + 2))
+            OR left(x.a, i) || substr(x.a, i + 2, 1) || substr(x.a, i + 1, 1) || substr(x.a, i + 3) = y.a END)) > 0
+      QUALIFY row_number() OVER (PARTITION BY x.a ORDER BY y.n DESC, y.a) = 1)
+SELECT n.a AS firm_norm, coalesce(m4.b, m3.b, m2.b, m1.b, n.a) AS firm_group, n AS postings
+FROM n LEFT JOIN m m1 ON m1.a = n.a LEFT JOIN m m2 ON m2.a = m1.b LEFT JOIN m m3 ON m3.a = m2.b LEFT JOIN m m4 ON m4.a = m3.b"""
+)
+
 # Streaming jobs end in the same tables as their batch counterparts.
 STREAMING_POSTING_INGEST = INGEST_POSTINGS
 STREAMING_SKILL_COUNTS = SKILL_COUNTS

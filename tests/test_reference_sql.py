@@ -20,6 +20,8 @@ SMALL = [
     "skill_wage_means", "predicted_vs_advertised_wages", "oes_vs_advertised_wages",
     "employer_skill_concentration", "skill_type_demand", "occupation_skill_change", "skill_wage_premium",
     "employment_weighted_skill_demand", "related_occupations",
+    "skill_demand_shift_share", "skill_trend_breaks", "occupation_complexity", "vacancy_spells",
+    "labor_market_concentration", "postings_with_latest_oes_wages", "employer_name_typos",
     "group_moments", "merge_moments", "finalize_moments", "running_moments",
 ]
 # ... and the written panel jobs, which take longer.
