@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillpanel.llm.corpus import table, whole_text
@@ -226,10 +226,11 @@ def repeated_passages(
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = f"`{key}` {kind}, start int, last int, first {kind}, run long"
     compared = ordered.mapInPandas(_compare(key, min_words), schema).checkpoint()
-    # Runs whose neighbours were cut apart meet again by their hash.
-    cut = compared.where("run IS NOT NULL")
-    met = cut.groupBy("run").agg(F.min(F.least(key, "first")).alias("low"), F.max(key).alias("high")).where("low != high")
-    across = cut.join(met.select("run", "low").checkpoint(), "run").where("first IS NULL OR low < first")
+    # Runs whose neighbours were cut apart meet again by their hash. Each run is a short row, and stays one.
+    same = Window.partitionBy("run")
+    lows = [F.min(F.least(key, "first")).over(same).alias("low"), F.max(key).over(same).alias("high")]
+    met = compared.where("run IS NOT NULL").select(key, "start", "first", *lows)
+    across = met.where("low != high AND (first IS NULL OR low < first)")
     across = across.select(key, "start", F.col("start").alias("last"), F.col("low").alias("first"))
     spans = compared.where("run IS NULL").select(key, "start", "last", "first").union(across)
     lists = spans.groupBy(key).agg(*[F.collect_list(c).alias(c) for c in ("start", "last", "first")])
