@@ -4,11 +4,12 @@
    ``MIN_WORDS`` words, the ``ANCHOR`` words in a row with the smallest hash. The
    choice depends on these words alone, so two texts that share a passage
    of that length keep suffixes that start at the same place in it.
-2. Suffixes whose first words occur in one text only are dropped.
+2. Suffixes whose first words occur in one text only are dropped. Where many texts have
+   the same words around such a place, one stands for all: copies are compared once.
 3. The others are sorted over the whole cluster, so that suffixes that begin
    alike are neighbours. These are compared to the right along the suffix, and
    to the left of where it starts. Enough words in common make a repeated passage.
-4. Every shared run of ``MIN_WORDS`` words is named after the smallest id of all
+4. What was found goes back to all texts with these words. Every shared run of ``MIN_WORDS`` words is named after the smallest id of all
    texts that have it. Runs of a text that follow each other and have the same
    name make a passage, so texts that share it can be told from those that don't.
 """
@@ -68,7 +69,9 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
-    """The minimisers of texts: (number of the text, word position, hash).
+    """The minimisers of texts: (number of the text, word position, hash, hash of the words around it).
+
+    The last one covers ``min_words`` words to each side.
 
     Where one word stands again and again, the first and the last place count,
     and between them one in each run of ``min_words`` words.
@@ -76,7 +79,7 @@ def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR
     words, text, place = _words(texts)
     width = min_words - anchor + 1
     if len(words) < min_words:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     at = np.arange(len(words) - anchor + 1)
     grams = _run_hashes(words, at, at + anchor, 0xA0761D6478BD642F)
     smallest = _sliding(grams, width, np.minimum)
@@ -88,7 +91,11 @@ def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR
     same = (grams[1:] == grams[:-1]) & (text[1 : len(grams)] == text[: len(grams) - 1])
     amid = np.concatenate([[False], same]) & np.concatenate([same, [False]]) & (place[: len(grams)] % width != 0)
     chosen = np.flatnonzero((most == grams) & ~amid)
-    return text[chosen], place[chosen], grams[chosen]
+    begin = np.maximum(chosen - min_words, chosen - place[chosen])
+    end = np.minimum(chosen + min_words, np.searchsorted(text, text[chosen], side="right"))
+    left = _run_hashes(words, begin, chosen, 0x9FB21C651E98DF25)
+    around = left * _ODD + _run_hashes(words, chosen, end, 0xC2B2AE3D27D4EB4F)
+    return text[chosen], place[chosen], grams[chosen], around
 
 
 def _anchor_rows(key: str, min_words: int):
@@ -97,8 +104,11 @@ def _anchor_rows(key: str, min_words: int):
             texts = [t.encode() for t in batch["_text"]]
             run = np.cumsum([len(t) for t in texts]) // RUN_BYTES
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(run)) + 1):
-                text, position, anchor = anchors([texts[i] for i in part], min_words)
-                yield pd.DataFrame({key: batch[key].to_numpy()[part][text], "position": position, "anchor": anchor.view(np.int64)})
+                text, position, anchor, around = anchors([texts[i] for i in part], min_words)
+                yield pd.DataFrame({
+                    key: batch[key].to_numpy()[part][text], "position": position,
+                    "anchor": anchor.view(np.int64), "around": around.view(np.int64),
+                })
 
     return rows
 
@@ -109,12 +119,13 @@ def _suffixes(key: str, min_words: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for k, text, positions in zip(batch[key], batch["_text"], batch["positions"], strict=True):
+            for k, text, kept in zip(batch[key], batch["_text"], batch["kept"], strict=True):
                 words = text.encode().split()
-                for p in positions:
-                    right = b" ".join(words[p : p + min_words])
-                    out.append((k, p, right, b" ".join(words[max(0, p - min_words) : p][::-1])))
-            yield pd.DataFrame(out, columns=[key, "position", "right", "left"])
+                for one in kept:
+                    p = one["position"]
+                    right, left = b" ".join(words[p : p + min_words]), b" ".join(words[max(0, p - min_words) : p][::-1])
+                    out.append((one["anchor"], one["around"], k, one["high"], right, left))
+            yield pd.DataFrame(out, columns=["anchor", "around", "low", "high", "right", "left"])
 
     return rows
 
@@ -127,14 +138,15 @@ def _prefix_hashes(texts: list[bytes], powers: np.ndarray) -> tuple[np.ndarray,
     return np.cumsum(table, axis=1, dtype=np.uint64), np.bincount(text, minlength=len(texts))
 
 
-def _compare(key: str, min_words: int):
+def _compare(min_words: int):
     """Compare neighbours among sorted suffixes: which runs of ``min_words`` words do two texts share?
 
     A run reaches some words to the left of its suffix's start and the rest to
     the right. Gives the places ``start`` to ``last`` where a suffix's shared runs
-    start, with the smallest id that has them (``first``). Where suffixes that
-    begin alike may go on in another batch, also gives each of their runs (hash in
-    ``run``), with the smallest id here if another text shares it.
+    start, with the smallest id that has them (``first``). Places count from the
+    farthest to the left that a run may start. Where suffixes that begin alike may go on
+    in another batch, also gives each of their runs (hash in ``run``), with the
+    smallest id here and whether another text shares it.
     """
     left_most = min_words - ANCHOR
     up = _powers(0x9FB21C651E98DF25, min_words)
@@ -144,7 +156,8 @@ def _compare(key: str, min_words: int):
         for batch in batches:
             if batch.empty:
                 continue
-            names, owner = np.unique(batch[key].to_numpy(), return_inverse=True)
+            names, codes = np.unique(np.concatenate([batch["low"], batch["high"]]), return_inverse=True)
+            low, high = codes[: len(batch)], codes[len(batch) :]
             right, n_right = _prefix_hashes(list(batch["right"]), up)
             left, n_left = _prefix_hashes(list(batch["left"]), down)
             reach = np.arange(left_most + 1)
@@ -153,39 +166,34 @@ def _compare(key: str, min_words: int):
             row, back = np.nonzero((n_left[:, None] >= reach) & (n_right[:, None] >= min_words - reach))
             # Of one word said again and again not every place is kept, so its runs may meet anywhere.
             one_word = runs == right[:, 1:2] * up.sum(dtype=np.uint64)
-            goes_on = ((begins == begins[0]) | (begins == begins[-1]) | one_word)[row, back]
             found = pd.DataFrame({
-                "row": row, "run": runs[row, back].view(np.int64), "owner": owner[row],
-                "start": batch["position"].to_numpy()[row] - back, "goes_on": goes_on,
+                "row": row, "run": runs[row, back].view(np.int64), "start": left_most - back, "low": low[row], "high": high[row],
+                "goes_on": ((begins == begins[0]) | (begins == begins[-1]) | one_word)[row, back],
             })
-            by_run = found.groupby("run")["owner"]
-            found["low"], found["high"] = by_run.transform("min"), by_run.transform("max")
-            shared = found["low"] != found["high"]
+            by_run = found.groupby("run")
+            found["low"], found["high"] = by_run["low"].transform("min"), by_run["high"].transform("max")
             # A suffix's runs stand in falling order of their start.
-            spans = found[shared]
+            spans = found[found["low"] != found["high"]]
             step = spans[["row", "start", "low"]].diff()
             follows = (step["row"] == 0) & (step["start"] == -1) & (step["low"] == 0)
             spans = spans.groupby((~follows).cumsum().to_numpy()).agg(
-                owner=("owner", "first"), start=("start", "last"), last=("start", "first"), low=("low", "first")
+                row=("row", "first"), start=("start", "last"), last=("start", "first"), low=("low", "first")
             )
-            yield pd.DataFrame({
-                key: names[spans["owner"]], "start": spans["start"], "last": spans["last"], "first": names[spans["low"]], "run": None,
-            })
-            for part, known in ((found[~shared & found["goes_on"]], False), (found[shared & found["goes_on"]], True)):
-                part = part.drop_duplicates(["owner", "start"])
-                first = names[part["low"]] if known else None
-                yield pd.DataFrame({key: names[part["owner"]], "start": part["start"], "last": None, "first": first, "run": part["run"]})
+            cut = found[found["goes_on"]]
+            for part, last, of in ((spans, spans["last"], {}), (cut, cut["start"], {"run": cut["run"], "high": names[cut["high"]]})):
+                places = {"anchor": batch["anchor"].to_numpy()[part["row"]], "around": batch["around"].to_numpy()[part["row"]]}
+                yield pd.DataFrame(places | {"start": part["start"], "last": last, "first": names[part["low"]], "run": None, "high": None} | of)
 
     return rows
 
 
-def _passages(key: str, min_words: int):
+def _joined(keys: list[str]):
     """Join the runs of each text that follow each other and have the same smallest id."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for k, start, last, first in zip(batch[key], batch["start"], batch["last"], batch["first"], strict=True):
+            for *k, start, last, first in zip(*[batch[c] for c in (*keys, "start", "last", "first")], strict=True):
                 names, name = np.unique(first, return_inverse=True)
                 # A run may be found from several suffixes, not all of which every text keeps: the smallest id counts.
                 length = last - start + 1
@@ -195,12 +203,18 @@ def _passages(key: str, min_words: int):
                 edges = np.flatnonzero(np.diff(smallest, prepend=len(names)))
                 for begin, end in zip(edges[:-1], edges[1:], strict=True):
                     if smallest[begin] < len(names):
-                        out.append((k, begin, end - 1 + min_words, end - 1 + min_words - begin, names[smallest[begin]]))
-            yield pd.DataFrame(out, columns=[key, "start_word", "end_word", "n_words", "class_id"])
+                        out.append((*k, begin, end - 1, names[smallest[begin]]))
+            yield pd.DataFrame(out, columns=[*keys, "start", "last", "first"])
 
     return rows
 
 
+def _join_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans (keys, start, last, first) with those joined that follow each other."""
+    lists = spans.groupBy(*keys).agg(*[F.collect_list(c).alias(c) for c in ("start", "last", "first")])
+    return lists.mapInPandas(_joined(keys), spans.select(*keys, "start", "last", "first").schema)
+
+
 def repeated_passages(
     docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -214,28 +228,33 @@ def repeated_passages(
     overlap if a run reaches over the change. Keys are ids, each given once; rows
     without key and texts without such a passage give no row.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(key, whole_text(text).alias("_text"))
-    kind = texts.schema[key].dataType.simpleString()
-    kept = texts.mapInPandas(_anchor_rows(key, min_words), f"`{key}` {kind}, position int, anchor long")
-    shared = kept.groupBy("anchor").agg(F.min(key).alias("a"), F.max(key).alias("b")).where("a != b").select("anchor")
-    positions = kept.join(shared, "anchor").groupBy(key).agg(F.collect_list("position").alias("positions"))
-    suffixes = texts.join(positions, key).mapInPandas(
-        _suffixes(key, min_words), f"`{key}` {kind}, position int, right binary, left binary"
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), whole_text(text).alias("_text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    kept = texts.mapInPandas(_anchor_rows("id", min_words), f"id {kind}, position int, anchor long, around long").checkpoint()
+    place = ["anchor", "around"]
+    # One text stands for all with the same words around an anchor.
+    alike = kept.groupBy(*place).agg(F.min(F.struct("id", "position")).alias("one"), F.max("id").alias("high"))
+    shared = alike.groupBy("anchor").agg(F.min("one.id").alias("a"), F.max("high").alias("b")).where("a != b").select("anchor")
+    chosen = alike.join(shared, "anchor").groupBy("one.id").agg(F.collect_list(F.struct("one.position", *place, "high")).alias("kept"))
+    suffixes = texts.join(chosen, "id").mapInPandas(
+        _suffixes("id", min_words), f"anchor long, around long, low {kind}, high {kind}, right binary, left binary"
     )
-    order = ["right", "left", key, "position"]
+    order = ["right", "left", "low"]
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = f"`{key}` {kind}, start int, last int, first {kind}, run long"
-    compared = ordered.mapInPandas(_compare(key, min_words), schema).checkpoint()
+    schema = f"anchor long, around long, start int, last int, first {kind}, run long, high {kind}"
+    compared = ordered.mapInPandas(_compare(min_words), schema).checkpoint()
     # Runs whose neighbours were cut apart meet again by their hash. Each run is a short row, and stays one.
     same = Window.partitionBy("run")
-    lows = [F.min(F.least(key, "first")).over(same).alias("low"), F.max(key).over(same).alias("high")]
-    met = compared.where("run IS NOT NULL").select(key, "start", "first", *lows)
-    across = met.where("low != high AND (first IS NULL OR low < first)")
-    across = across.select(key, "start", F.col("start").alias("last"), F.col("low").alias("first"))
-    spans = compared.where("run IS NULL").select(key, "start", "last", "first").union(across)
-    lists = spans.groupBy(key).agg(*[F.collect_list(c).alias(c) for c in ("start", "last", "first")])
-    return lists.mapInPandas(
-        _passages(key, min_words), f"`{key}` {kind}, start_word int, end_word int, n_words int, class_id {kind}"
+    met = compared.where("run IS NOT NULL").withColumns({"first": F.min("first").over(same), "high": F.max("high").over(same)})
+    spans = [x.select(*place, "start", "last", "first") for x in (compared.where("run IS NULL"), met.where("first != high"))]
+    found = _join_runs(spans[0].union(spans[1]), place)
+    # Back to every text that has these words.
+    begin = F.col("position") - (min_words - ANCHOR)
+    each = kept.join(found, place).select("id", (begin + F.col("start")).alias("start"), (begin + F.col("last")).alias("last"), "first")
+    end = F.col("last") + min_words
+    return _join_runs(each, ["id"]).select(
+        F.col("id").alias(key), F.col("start").alias("start_word"), end.alias("end_word"),
+        (end - F.col("start")).alias("n_words"), F.col("first").alias("class_id"),
     )
 
 
