@@ -73,8 +73,8 @@ def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR
 
     The last one covers ``min_words`` words to each side.
 
-    Where one word stands again and again, the first and the last place count,
-    and between them one in each run of ``min_words`` words.
+    Where up to ``anchor`` words stand again and again, the first and the last place
+    count, and between them one in each run of ``min_words`` words.
     """
     words, text, place = _words(texts)
     width = min_words - anchor + 1
@@ -88,9 +88,11 @@ def anchors(texts: list[bytes], min_words: int = MIN_WORDS, anchor: int = ANCHOR
     smallest = np.where(inside, smallest, 0)
     edge = np.zeros(width - 1, np.uint64)
     most = _sliding(np.concatenate([edge, smallest, edge]), width, np.maximum)
-    same = (grams[1:] == grams[:-1]) & (text[1 : len(grams)] == text[: len(grams) - 1])
-    amid = np.concatenate([[False], same]) & np.concatenate([same, [False]]) & (place[: len(grams)] % width != 0)
-    chosen = np.flatnonzero((most == grams) & ~amid)
+    chosen = np.flatnonzero(most == grams)
+    # The same words again within their own length: what stands between is the same few words over and over.
+    again = (np.diff(chosen) <= anchor) & (np.diff(text[chosen]) == 0) & (grams[chosen[1:]] == grams[chosen[:-1]])
+    stretch = place[chosen] // (width - anchor + 1)
+    chosen = chosen[~(np.r_[False, again] & np.r_[again, False] & (np.diff(stretch, prepend=-1) == 0))]
     begin = np.maximum(chosen - min_words, chosen - place[chosen])
     end = np.minimum(chosen + min_words, np.searchsorted(text, text[chosen], side="right"))
     left = _run_hashes(words, begin, chosen, 0x9FB21C651E98DF25)
@@ -138,6 +140,20 @@ def _prefix_hashes(texts: list[bytes], powers: np.ndarray) -> tuple[np.ndarray,
     return np.cumsum(table, axis=1, dtype=np.uint64), np.bincount(text, minlength=len(texts))
 
 
+def _repeats(right: np.ndarray, runs: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """Which runs (by suffix and reach to the left) are the suffix's first one to ANCHOR words over and over?"""
+    back = np.concatenate([np.ones(1, np.uint64), down])[:ANCHOR]
+    first = np.diff(right[:, : ANCHOR + 1], axis=1) * back
+    place, reach = np.arange(len(up))[:, None], np.arange(runs.shape[1])
+    out = np.zeros(runs.shape, dtype=bool)
+    for period in range(1, ANCHOR + 1):
+        wanted = np.zeros(runs.shape, np.uint64)
+        for i in range(period):
+            wanted += first[:, i : i + 1] * np.where((place - reach) % period == i, up[:, None], np.uint64(0)).sum(axis=0, dtype=np.uint64)
+        out |= runs == wanted
+    return out
+
+
 def _compare(min_words: int):
     """Compare neighbours among sorted suffixes: which runs of ``min_words`` words do two texts share?
 
@@ -164,11 +180,11 @@ def _compare(min_words: int):
             begins = right[:, min_words - reach]
             runs = (left[:, reach] + begins) * up[reach]
             row, back = np.nonzero((n_left[:, None] >= reach) & (n_right[:, None] >= min_words - reach))
-            # Of one word said again and again not every place is kept, so its runs may meet anywhere.
-            one_word = runs == right[:, 1:2] * up.sum(dtype=np.uint64)
+            # Of a few words said again and again not every place is kept, so their runs may meet anywhere.
+            over_and_over = _repeats(right, runs, up, down)
             found = pd.DataFrame({
                 "row": row, "run": runs[row, back].view(np.int64), "start": left_most - back, "low": low[row], "high": high[row],
-                "goes_on": ((begins == begins[0]) | (begins == begins[-1]) | one_word)[row, back],
+                "goes_on": ((begins == begins[0]) | (begins == begins[-1]) | over_and_over)[row, back],
             })
             by_run = found.groupby("run")
             found["low"], found["high"] = by_run["low"].transform("min"), by_run["high"].transform("max")

@@ -115,6 +115,18 @@ def edited_copies():
     return [(i, t) for i, t in enumerate(texts)]
 
 
+def lines_over_and_over():
+    """Made-up texts in which a line of a few words repeats, between and beside other words."""
+    rng = np.random.default_rng(12)
+    texts = []
+    for period in (2, 3, 5, 8, 9, 20):
+        line = [f"l{period}-{i}" for i in range(period)]
+        for length in (50, 61, 75, 230, 400):
+            before, after = ([f"w{i}" for i in rng.integers(0, 4, n)] for n in rng.integers(0, 60, 2))
+            texts.append(" ".join([*before, *(line * length)[rng.integers(0, period) :][:length], *after]))
+    return list(enumerate(texts))
+
+
 def composed():
     """Made-up texts composed of the same passages: 2 and 3 share one that 1 lacks."""
     a, p, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "apb")
@@ -122,7 +134,7 @@ def composed():
 
 
 @pytest.mark.parametrize("batch", [10_000, 7])
-@pytest.mark.parametrize("made", [rows, edited_copies, composed])
+@pytest.mark.parametrize("made", [rows, edited_copies, composed, lines_over_and_over])
 def test_repeated_passages_match_brute_force(spark, made, batch):
     words = {r[0]: (r[1] or "").split() for r in made()}
     at = {}
