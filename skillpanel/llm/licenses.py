@@ -1,11 +1,13 @@
 """License scan: find license notices in text by exact set-similarity search.
 
 A notice is known by the set of its words. A block of text holds the notice
-when it has at least a threshold share of these words. Words are ordered by how
-many documents have them, rarest first; a block that holds the notice must then
+when it has at least a threshold share of these words; blocks are up to twice as
+long as the notice, so that words may be inserted. Words are ordered by how
+many documents have them, rarest first; a text that holds the notice must then
 have one of the notice's first few words (prefix filter), enough words of the
 notices at all (length filter), and enough left in both orders after the first
-common one (positional filter). Only blocks that pass are compared in full.
+common one (positional filter). In texts that pass, every block is compared that
+holds one of these first few words and starts with a word of the notice.
 
 The notices are a small table that the caller passes; they travel as literals,
 so the search runs inside the scan and moves no text.
@@ -71,47 +73,43 @@ def word_order(docs: DataFrame, words: str, notices: list[tuple[str, str]]) -> l
     return sorted(known, key=lambda w: (count.get(w, 0), w))
 
 
+def _best_block(words: Column, held: Column, order: list[str], label: str, notice: str, threshold: float) -> Column:
+    """The notice as an array of one (label, start, share), or of none if no block of the text holds it.
+
+    ``held`` is the words of all notices that the text has, rarest first.
+    """
+    tokens = sorted(set(notice.split()), key=order.index)
+    length, need = 2 * len(notice.split()), max(1, math.ceil(threshold * len(tokens) - 1e-9))
+    every, prefix = _texts(tokens), _texts(tokens[: len(tokens) - need + 1])
+    # The first common word, by its place in either order.
+    first = F.get(F.array_intersect(prefix, held), F.lit(0))
+    left = F.least(F.lit(len(tokens)) - F.array_position(every, first), F.size(held) - F.array_position(held, first))
+    fits = (F.size(held) >= need) & (left + 1 >= need)
+
+    rare = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(prefix, F.get(words, i)))
+    reach = F.transform(rare, lambda i: F.sequence(F.greatest(i - length + 1, F.lit(0)), i))
+    starts = F.filter(F.array_distinct(F.flatten(reach)), lambda i: F.array_contains(every, F.get(words, i)))
+    blocks = F.transform(
+        starts, lambda i: F.struct(F.size(F.array_intersect(every, F.slice(words, i + 1, length))).alias("common"), (-i).alias("before"))
+    )
+    best = F.filter(F.array_compact(F.array(F.when(fits, F.array_max(blocks)))), lambda m: m["common"] >= need)
+    return F.transform(best, lambda m: F.struct(
+        F.lit(label).alias("label"), (-m["before"]).cast("long").alias("start"), (m["common"] / len(tokens)).alias("share")
+    ))
+
+
 def block_matches(
     docs: DataFrame, words: str, order: list[str], notices: list[tuple[str, str]], threshold: float, name: str
 ) -> DataFrame:
     """Add the notices that the rows' text holds: an array of (label, start, share).
 
-    Blocks are runs of twice the longest notice's length, each starting half a
-    block after the last, so a notice never falls between two. ``start`` is the
-    block's first word and ``share`` the part of the notice's words in it.
+    A block is a run of twice the notice's length. ``start`` is the first word of
+    the block that holds most of the notice's words (the first of several), and
+    ``share`` the part of them in it; a text has each notice once at most.
     """
-    rank = {w: i for i, w in enumerate(order)}
-    sets = [(label, sorted(set(notice.split()), key=rank.get)) for label, notice in notices]
-    needs = [max(1, math.ceil(threshold * len(tokens) - 1e-9)) for _, tokens in sets]
-    prefixes = [tokens[: len(tokens) - need + 1] for (_, tokens), need in zip(sets, needs, strict=True)]
-    step = max(len(notice.split()) for _, notice in notices)
-    every_prefix = _texts(sorted({w for p in prefixes for w in p}))
-
-    def matches(start: Column) -> Column:
-        """What the block at ``start`` holds."""
-        held = F.array_intersect(_texts(order), F.slice(F.col(words), start + 1, 2 * step))
-        found = []
-        for (label, tokens), need, prefix in zip(sets, needs, prefixes, strict=True):
-            # The first common word, by its place in either order.
-            first = F.get(F.array_intersect(_texts(prefix), held), F.lit(0))
-            left = F.least(
-                F.lit(len(tokens)) - F.array_position(_texts(tokens), first),
-                F.size(held) - F.array_position(held, first),
-            )
-            common = F.size(F.array_intersect(_texts(tokens), held))
-            fits = (F.size(held) >= need) & F.arrays_overlap(held, _texts(prefix)) & (left + 1 >= need)
-            found.append(
-                F.when(
-                    fits & (common >= need),
-                    F.struct(F.lit(label).alias("label"), start.cast("long").alias("start"), (common / len(tokens)).alias("share")),
-                )
-            )
-        return F.filter(F.array(*found), lambda m: m.isNotNull())
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - step - 1, F.lit(0)), F.lit(step))
-    blocks = F.flatten(F.transform(starts, matches))
-    none = F.array().cast("array<struct<label:string,start:bigint,share:double>>")
-    return docs.withColumn(name, F.when(F.arrays_overlap(F.col(words), every_prefix), blocks).otherwise(none))
+    held = docs.withColumn("_held", F.array_intersect(_texts(order), F.col(words)))
+    found = [_best_block(F.col(words), F.col("_held"), order, label, notice, threshold) for label, notice in notices]
+    return held.withColumn(name, F.flatten(F.array(*found))).drop("_held")
 
 
 def phrase_places(words: str, phrase: str) -> Column:
