@@ -77,13 +77,28 @@ def balance_rates(
 
 
 def _fill(group: pd.DataFrame) -> pd.DataFrame:
-    """Of a source's next documents, those that fill what is left of its target, largest first."""
-    left, taken = float(group["left"].iloc[0]), []
-    for key, size in group.sort_values(["size", "key"], ascending=[False, True])[["key", "size"]].itertuples(index=False):
-        if size <= left + 0.5:
-            taken.append(key)
-            left -= size
-    return pd.DataFrame({"key": taken})
+    """Of a source's open documents, a set whose sizes come nearest to what is left of its target.
+
+    Every sum that the first n documents can reach is a bit of a whole number. Sums of
+    very long documents are counted in larger steps, about a millionth of all.
+    """
+    group = group.sort_values(["size", "key"], ascending=[False, True])
+    step = max(1, int(group["size"].sum()) >> 20)
+    sizes = [int(n) // step for n in group["size"]]
+    reached = [1]
+    for n in sizes:
+        reached.append(reached[-1] | reached[-1] << n)
+    left = max(0, round(float(group["left"].iloc[0]) / step))
+    below = (reached[-1] & ((2 << left) - 1)).bit_length() - 1
+    above = reached[-1] >> left
+    nearest = left + (above & -above).bit_length() - 1 if above else below
+    at = below if left - below <= nearest - left else nearest
+    taken = []
+    for i in range(len(sizes) - 1, -1, -1):
+        if not reached[i] >> at & 1:
+            taken.append(i)
+            at -= sizes[i]
+    return group[["key"]].iloc[taken]
 
 
 def whole_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -92,33 +107,38 @@ def whole_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     ``docs`` has key, source, size, rate and target. Every document gets its
     rate rounded down. Documents of a source and of like size then get one copy
     more, in the order of a hash of their keys, until their share of the target
-    is reached; a few documents that come next in each size class, a number
-    that doesn't grow with the corpus, fill what is left. Adds copies (int).
+    is reached. The few documents around that point in each size class, a number
+    that doesn't grow with the corpus, are chosen together so that the source
+    comes as near to its target as they allow. Adds copies (int).
+
+    Tables with a row for each source, or for each of its size classes (64 at
+    most), are broadcast: targets are kept by source, so sources are few.
     """
     docs = docs.withColumn("_whole", F.floor(F.col("rate") + 1e-4).cast("int"))
     docs = docs.withColumn("_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
     docs = running_total(docs, ["source", "_class"], [key], F.col("size"), "_before").checkpoint()
     rest = F.greatest(F.col("rate") - F.col("_whole"), F.lit(0.0))
     classes = docs.groupBy("source", "_class").agg(F.sum("size").alias("_all"))
-    classes = classes.select(F.col("source").alias("_s"), F.col("_class").alias("_c"), "_all")
+    classes = F.broadcast(classes.select(F.col("source").alias("_s"), F.col("_class").alias("_c"), "_all"))
     docs = docs.join(classes, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_class") == F.col("_c"))).drop("_s", "_c")
     share = rest * F.col("_all")
-    docs = docs.withColumn("_more", (F.col("_before") + F.col("size") <= share) & (F.col("size") > 0))
-    left = docs.groupBy("source").agg(
+    edge = (F.abs(F.col("_before") - share) < 4 * F.pow(F.lit(2.0), "_class")) & (rest > 1e-3) & (F.col("size") > 0)
+    docs = docs.withColumn("_edge", edge)
+    docs = docs.withColumn("_more", (F.col("_before") + F.col("size") <= share) & (F.col("size") > 0) & ~F.col("_edge"))
+    left = docs.groupBy(F.col("source").alias("_s")).agg(
         (F.max("target") - F.sum(F.col("size") * (F.col("_whole") + F.col("_more").cast("int")))).alias("left")
     )
-    next_ = docs.where(~F.col("_more") & (F.col("size") > 0) & (rest > 1e-3) & (F.col("_before") < share + 4 * F.pow(F.lit(2.0), "_class")))
-    next_ = next_.select(F.col(key).alias("key"), "source", "size")
     filled = (
-        next_.join(left.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+        docs.where("_edge").select(F.col(key).alias("key"), "source", "size")
+        .join(F.broadcast(left), F.col("source").eqNullSafe(F.col("_s")))
         .drop("_s")
         .groupBy("source")
-        .applyInPandas(_fill, next_.select("key").schema)
+        .applyInPandas(_fill, docs.select(F.col(key).alias("key")).schema)
         .distinct()
     )
     docs = docs.join(filled.withColumn("_filled", F.lit(1)), F.col(key) == F.col("key"), "left").drop("key")
     copies = F.col("_whole") + F.col("_more").cast("int") + F.coalesce("_filled", F.lit(0))
-    return docs.withColumn("copies", copies).drop("_whole", "_class", "_before", "_all", "_more", "_filled")
+    return docs.withColumn("copies", copies).drop("_whole", "_class", "_before", "_all", "_edge", "_more", "_filled")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -135,7 +155,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_
     targets = source_targets(sizes, weights, most)
     rates = balance_rates(sizes, {"source": targets.select("source", "target")}, "source_size")
     rates = rates.join(targets.select(F.col("source").alias("_s"), "target"), F.col("source").eqNullSafe(F.col("_s")))
-    rates = rates.drop("_s").withColumnRenamed("source", "_s")
+    rates = F.broadcast(rates.drop("_s").withColumnRenamed("source", "_s"))
     return whole_copies(sized.join(rates, sized["source"].eqNullSafe(rates["_s"])).drop("_s")).drop("rate")
 
 

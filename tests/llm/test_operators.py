@@ -87,6 +87,34 @@ def test_mix_comes_near_targets(spark, folder):
     assert abs(got.drop_duplicates("target")["target"].sum() - got["size"].sum()) < 1
 
 
+def test_mix_reaches_targets_as_near_as_whole_documents_can(spark):
+    # Made-up sizes: many small sources, one with a document half as large as all of it, one without words.
+    rng = np.random.default_rng(3)
+    sizes = {"a": rng.integers(1, 900, 300), "b": rng.integers(1, 900, 12), "c": [500, *rng.integers(1, 60, 17)], "d": [0, 0], None: [7, 5, 3]}
+    texts = [(s, "w " * int(n)) for s, all_ in sizes.items() for n in all_]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    got = mixing.mix(docs).toPandas()
+    got["taken"] = got["size"] * got["copies"]
+    for _, of in got.groupby("source", dropna=False):
+        assert abs(of["taken"].sum() - of["target"].iloc[0]) <= max(2, 0.001 * of["target"].iloc[0]), of
+    assert (got["copies"] <= mixing.MOST_COPIES).all()
+
+
+def test_two_constraints_are_balanced_together(spark):
+    cells = spark.createDataFrame([("a", "en", 60), ("a", "de", 40), ("b", "en", 70), ("b", "de", 30)], "source string, lang string, size long")
+    targets = {
+        "source": spark.createDataFrame([("a", 150.0), ("b", 50.0)], "source string, target double"),
+        "lang": spark.createDataFrame([("en", 80.0), ("de", 120.0)], "lang string, target double"),
+    }
+    got = mixing.balance_rates(cells, targets).toPandas()
+    got["taken"] = got["size"] * got["rate"]
+    assert got.groupby("source")["taken"].sum().round(2).to_dict() == {"a": 150, "b": 50}
+    assert got.groupby("lang")["taken"].sum().round(2).to_dict() == {"de": 120, "en": 80}
+    # Entropy balancing keeps the odds between cells.
+    rate = got.set_index(["source", "lang"])["rate"]
+    assert abs(rate["a", "en"] * rate["b", "de"] / rate["a", "de"] / rate["b", "en"] - 1) < 1e-6
+
+
 def test_packing_keeps_every_token_once(spark, folder):
     got = packing.packed_documents(spark, folder).toPandas().sort_values(["sequence_id", "offset"])
     assert got["doc_id"].nunique() == len(rows())
@@ -162,6 +190,16 @@ def test_license_notice_and_phrase(spark):
     assert {m.label for m in got[1].notices} == {"cc-by-nc"} and got[2].notices == []
 
 
+def test_notices_are_found_wherever_they_start(spark):
+    # Made-up texts: a long notice with ten words inserted, at every place; and a short one's words far apart.
+    notice = next(n for _, n in licenses.NOTICES if len(n.split()) == 17).split()
+    inserted = " ".join([*notice[:6], *["z"] * 4, *notice[6:11], *["q"] * 6, *notice[11:]])
+    texts = [(i, "x " * i + inserted + " y" * 40) for i in range(70)] + [(70, "All the world has rights that x x x x are reserved.")]
+    got = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert [[(m.start, m.share) for m in r.notices] for r in got[:70]] == [[(i, 1.0)] for i in range(70)]
+    assert got[70].notices == []
+
+
 @pytest.mark.parametrize("label, notice", [
     ("all-rights-reserved", "Copyright 2020 Example. All rights reserved."),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
