@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillpanel.workspace import written
+
 # A set of skills is frequent if one in so many postings asks for all of it.
 ONE_IN = 500
 MIN_CONFIDENCE = 0.3
@@ -18,7 +20,7 @@ def skill_bundles(skills: DataFrame, one_in: int = ONE_IN, min_confidence: float
     then_skill, postings with all of them, confidence (their share of the postings
     with if_skills) and lift (confidence over the share of then_skill in all postings).
     """
-    baskets = skills.groupBy("job_id").agg(F.collect_set("s").alias("items")).checkpoint()
+    baskets = written(skills.groupBy("job_id").agg(F.collect_set("s").alias("items")))
     total = baskets.count()
     # Halfway to the least number, so that rounding can't move it.
     least = (max(-(-total // one_in), 1) - 0.5) / max(total, 1)

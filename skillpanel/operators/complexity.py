@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillpanel.workspace import written
+
 ROUNDS = 5
 
 
@@ -23,14 +25,14 @@ def occupation_complexity(fact: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     by_skill = counts.groupBy("s").agg(F.sum("n").alias("of_skill"))
     total = counts.select(F.sum("n").cast("double")).scalar()
     often = F.col("n") * total >= F.col("of_soc").cast("double") * F.col("of_skill")
-    links = counts.join(by_soc, "soc6").join(by_skill, "s").where(often).select("soc6", "s").checkpoint()
+    links = written(counts.join(by_soc, "soc6").join(by_skill, "s").where(often).select("soc6", "s"))
 
     def means(of: str, values: DataFrame) -> DataFrame:
         return links.join(values, "s" if of == "soc6" else "soc6").groupBy(of).agg(F.avg("value").alias("value"))
 
     occupations = links.groupBy("soc6").agg(F.count(F.lit(1)).cast("double").alias("value"))
     for _ in range(rounds):
-        occupations = means("soc6", means("s", occupations)).checkpoint()
+        occupations = written(means("soc6", means("s", occupations)))
 
     def scores(kind: str, values: DataFrame, item: str) -> DataFrame:
         spread = values.agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))

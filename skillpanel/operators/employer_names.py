@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skillpanel.functions import normalize_employer
 from skillpanel.operators.joins import last_of_chains
+from skillpanel.workspace import written
 
 MIN_LENGTH = 8
 # A name has at least this many times the postings of its misspellings.
@@ -31,7 +32,7 @@ def employer_name_typos(postings: DataFrame, min_length: int = MIN_LENGTH, times
     misspelling belongs to the last name of the chain.
     """
     named = postings.where("firm IS NOT NULL").select(normalize_employer(F.col("firm")).alias("firm_norm"))
-    names = named.groupBy("firm_norm").agg(F.count(F.lit(1)).alias("postings")).checkpoint()
+    names = written(named.groupBy("firm_norm").agg(F.count(F.lit(1)).alias("postings")))
     typed = _shortened(names.where(F.char_length("firm_norm") >= min_length), ["firm_norm", "postings"])
     meant = _shortened(names.where((F.col("postings") >= times) & (F.char_length("firm_norm") >= min_length - 1)), ["firm_norm", "postings"])
     meant = meant.toDF("rest", "meant", "meant_postings")

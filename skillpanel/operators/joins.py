@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillpanel.workspace import written
+
 # Largest lookup table broadcast to every task. The survey table has about a
 # thousand occupations per year and the skill taxonomy a few thousand skills;
 # anything far beyond that is joined by shuffle instead.
@@ -28,10 +30,10 @@ def last_of_chains(links: DataFrame, start: str, next: str) -> DataFrame:
     Chains don't run in circles. Each round doubles how far a row looks ahead, and
     is written, so chains end after a few rounds and a lost executor costs one.
     """
-    ahead = links.select(start, next).checkpoint()
+    ahead = written(links.select(start, next))
     while True:
         further = ahead.select(F.col(start).alias(next), F.col(next).alias("_further"))
-        ahead = ahead.join(further, next, "left").select(start, F.coalesce("_further", next).alias(next), "_further").checkpoint()
+        ahead = written(ahead.join(further, next, "left").select(start, F.coalesce("_further", next).alias(next), "_further"))
         if ahead.where("_further IS NOT NULL").isEmpty():
             return ahead.select(start, next)
         ahead = ahead.drop("_further")

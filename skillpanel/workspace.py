@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -38,3 +38,9 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's written tables, below the shared root."""
     return "/".join([shared_root(spark), "skillpanel", *parts])
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The table's rows, written once below the shared root: a lost executor redoes none of the steps before."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from skillpanel.operators import moments, panels
-from skillpanel.plans import jobs, wage_model_job
+from skillpanel.plans import jobs, occupation_model_job, wage_model_job
 
 
 def test_approx_cluster_counts_within_five_percent(spark, medium):
@@ -84,3 +84,12 @@ def test_wage_model_beats_baseline(spark, medium):
     assert predictions.where(~(F.col("wage_pred") > 0)).count() == 0
     errors = wage_model_job.hold_out_errors(spark, medium, predictions).collect()[0]
     assert errors.model_error <= 1.05 * errors.baseline_error
+
+
+def test_predicted_occupations_beat_the_title_alone(spark, medium):
+    found = occupation_model_job.predict_posting_occupations(spark, medium)
+    assert found.where("soc_pred IS NULL").isEmpty()
+    postings = jobs.ingest_postings(spark, medium).where("job_id IS NOT NULL").select("job_id", "t", "m").distinct()
+    assert found.count() == postings.count() == found.select("job_id", "t", "m").distinct().count()
+    by_model, by_title = occupation_model_job.hold_out_accuracy(spark, medium, found)
+    assert by_model > by_title > 0.5
