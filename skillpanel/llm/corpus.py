@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillpanel.workspace import shared_root
+
 # ASCII white space, as a character class for Java's and Spark's patterns.
 WHITE = r"[\x20\x09-\x0D]"
 # A word: a run of anything else.
@@ -12,7 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder."""
+    """A table of a data folder. Operators write their intermediate results below the shared root, so it is settled first."""
+    shared_root(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
