@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillpanel.operators.joins import last_of_chains
+
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 MIN_LENGTH = 5
 MIN_COUNT = 3
@@ -97,20 +99,6 @@ def neighbours(words: DataFrame) -> DataFrame:
     return short.union(met.where(longer & (F.levenshtein("word", "near", 1) == 1)))
 
 
-def last_forms(forms: DataFrame) -> DataFrame:
-    """Follow forms (word, form) to the end: rows (word, root). Forms don't run in circles.
-
-    Each round doubles how far a word looks ahead, so chains end after a few.
-    """
-    ahead = forms.select("word", F.col("form").alias("root")).checkpoint()
-    while True:
-        further = ahead.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = ahead.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next").checkpoint()
-        if ahead.where("next IS NOT NULL").isEmpty():
-            return ahead.select("word", "root")
-        ahead = ahead.drop("next")
-
-
 def spelling_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, times: int = TIMES) -> DataFrame:
     """The usual form of every word in ``words``, a table with a row for each occurrence.
 
@@ -129,5 +117,5 @@ def spelling_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count:
     found = near.select(
         "word", "n", "n_near", F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.fewer")).alias("form_n")
     ).checkpoint()
-    roots = last_forms(found.where("form IS NOT NULL"))
+    roots = last_of_chains(found.where("form IS NOT NULL"), "word", "form").toDF("word", "root")
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
