@@ -113,21 +113,19 @@ def _fact(postings: DataFrame, skills: DataFrame, spec: PanelSpec, inputs: Panel
 
 
 def materialize_fact(spark: SparkSession, fact: DataFrame, spec: PanelSpec, path: str) -> DataFrame:
-    """Write the fact once as Parquet partitioned by year and read it back.
+    """Write the fact once as Parquet and read it back.
 
     Eight panels aggregate the same fact. Writing it once costs one pass;
-    each panel then scans only its own columns and periods, instead of
-    redoing the scans, shuffles and window of the join eight times.
+    each panel then scans only its own columns, instead of redoing the scans,
+    shuffles and window of the join eight times. Each task of the join writes
+    its rows where they are: every panel reads all of them anyway.
     """
     keep = sorted(
         {*spec.dims, "t", "m", "job_id", "s", "sc", "scf", "s_n", "sc_n", "scf_n",
          *[c for c in (*pipeline.WAGE_MEAN_STD, *pipeline.OES_WEIGHTED) if c in fact.columns]}
     )
-    # Rebalance lets adaptive execution size the write tasks: a large year is
-    # split over several tasks and small ones share one, so each year gets a
-    # few well-sized files instead of one file per shuffle task.
     kept = fact.select(*keep)
-    kept.hint("rebalance", "t").write.mode("overwrite").partitionBy("t").parquet(path)
+    kept.write.mode("overwrite").parquet(path)
     # Without any row there is no file to take the schema from.
     return spark.read.schema(kept.schema).parquet(path)
 

@@ -87,11 +87,11 @@ def write_panel(table: DataFrame, path: str, schema: T.StructType, year: int | N
     """
     ordered = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if year is not None:
-        ordered.hint("rebalance").write.mode("overwrite").options(**TSV_WRITE).csv(f"{path}/{YEAR_FOLDER}={year}")
+        ordered.write.mode("overwrite").options(**TSV_WRITE).csv(f"{path}/{YEAR_FOLDER}={year}")
         return
-    # Rebalance by year: adaptive execution merges small outputs and splits
-    # large years, giving a few well-sized files per year folder.
-    whole = ordered.withColumn(YEAR_FOLDER, F.col("t")).hint("rebalance", YEAR_FOLDER).write.mode("overwrite")
+    # Each task writes its rows into the folders of their years, without moving them
+    # between tasks first: that would cost as much as the aggregate before it.
+    whole = ordered.withColumn(YEAR_FOLDER, F.col("t")).write.mode("overwrite")
     whole.option("partitionOverwriteMode", "static").options(**TSV_WRITE).partitionBy(YEAR_FOLDER).csv(path)
 
 
