@@ -230,12 +230,18 @@ def refresh_year(
     year: int,
     inputs: PanelInputs | None = None,
     signature: str = "",
+    landed: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Rebuild one year's panels from all its months, landed again; other years' files stay."""
+    """Rebuild one year's panels from all its months; other years' files stay.
+
+    The months are landed again, unless ``landed`` has the postings and skills of this run.
+    """
     year = int(year)
-    delivery = Delivery(spark, data_dir)
     year_spec = replace(spec, years=(year,))
-    postings, skills = land_inputs(spark, delivery, choose_archives(delivery, year_spec), year_spec, data_dir)
+    if landed is None:
+        delivery = Delivery(spark, data_dir)
+        landed = land_inputs(spark, delivery, choose_archives(delivery, year_spec), year_spec, data_dir)
+    postings, skills = (rows.where(F.col("t") == year) for rows in landed)
     return write_year(spark, postings, skills, year_spec, out_root, year, inputs, signature)
 
 
@@ -277,10 +283,11 @@ def resumable_panel_job(
 ) -> DataFrame:
     """The panel job done and committed one year at a time.
 
-    Each year is landed, built, written and marked committed before the next one
-    starts, so a stop loses at most the year in progress. A rerun skips years
-    committed with the same inputs and builds the others anew; readers only see
-    committed years.
+    Each year is built, written and marked committed before the next one starts, so
+    a stop loses at most the year in progress. A rerun skips years committed with
+    the same inputs and builds the others anew; readers only see committed years.
+    The years to build are landed together: the delivery's lines are read once for
+    all of them.
     """
     delivery = Delivery(spark, data_dir)
     chosen = choose_archives(delivery, spec)
@@ -288,9 +295,11 @@ def resumable_panel_job(
     folder = panel_files.panel_folder(out_root, spec)
     done = panel_files.committed_years(spark, folder)
     signatures = year_signatures(delivery, chosen, spec, inputs)
-    for year, signature in sorted(signatures.items()):
-        if done.get(year) != signature:
-            refresh_year(spark, data_dir, spec, out_root, year, inputs, signature)
+    stale = {year: signature for year, signature in sorted(signatures.items()) if done.get(year) != signature}
+    if stale:
+        landed = land_inputs(spark, delivery, chosen.where(F.col("t").isin(list(stale))), spec, data_dir)
+        for year, signature in stale.items():
+            refresh_year(spark, data_dir, spec, out_root, year, inputs, signature, landed)
     stacked = reload_panels(spark, folder, spec, posting_dim_types(spec), inputs is not None and inputs.oes is not None)
     return stacked.where(F.col("t").isin(list(signatures)))
 

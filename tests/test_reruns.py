@@ -128,3 +128,14 @@ def test_first_lines_of_an_archive_over_several_files(spark, scratch):
         start += size
     got = panel_job.head_per_archive(spark.read.parquet(scratch), 1000).collect()
     assert sorted(r.id for r in got) == list(range(2000))
+
+
+def test_years_to_build_are_landed_together(spark, small, scratch, monkeypatch):
+    landings = []
+    land = panel_job.land_inputs
+    monkeypatch.setattr(panel_job, "land_inputs", lambda *args: landings.append(args) or land(*args))
+    spec = PanelSpec(dims=("soc2",), years=(2015, 2016))
+    first = panel_job.resumable_panel_job(spark, small, spec, scratch)
+    assert len(landings) == 1
+    same(panel_job.resumable_panel_job(spark, small, spec, scratch), first)
+    assert len(landings) == 1
