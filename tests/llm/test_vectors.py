@@ -47,12 +47,25 @@ def test_rows_without_key_and_empty_tables(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
-def test_random_pairs_at_the_threshold_share_a_cell(spark):
+def pairs_with_cosine(cosine, n):
+    """Made-up random vectors, and for each another one at just that cosine."""
     rng = np.random.default_rng(8)
-    a, b = rng.normal(size=(2, 3000, 64))
+    a, b = rng.normal(size=(2, n, 64))
     a /= np.linalg.norm(a, axis=1)[:, None]
     b -= (a * b).sum(axis=1)[:, None] * a
-    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1)[:, None]
+    return a, cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1)[:, None]
+
+
+def test_random_pairs_at_the_threshold_share_a_cell(spark):
+    a, b = pairs_with_cosine(0.95, 3000)
     pairs = spark.createDataFrame([(x.tolist(), y.tolist()) for x, y in zip(a, b, strict=True)], "a array<double>, b array<double>")
     met = pairs.select(vectors.cells("a").alias("a"), vectors.cells("b").alias("b")).where("arrays_overlap(a, b)").count()
     assert met >= 0.98 * len(a)
+
+
+def test_no_pair_at_the_threshold_is_lost(spark):
+    n = 3000
+    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate(pairs_with_cosine(0.95001, n)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(table).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 1, i % n) for i in range(2 * n)]
