@@ -2,7 +2,8 @@
 
 Each panel folder is partitioned by year (``year=YYYY``), so one year can be
 replaced without touching the others; the files hold the year (t) as well. Values are written exactly: no
-trimming, quotes doubled, empty text quoted so it stays distinct from null.
+trimming, quotes doubled, empty text quoted so it stays distinct from null. Files are compressed with gzip:
+keys repeat in every row, and by employer the plain text of the panels is several times as large as the delivery.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ TSV_WRITE = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# Readers take a file with line breaks in its values as a whole anyway, so nothing is lost by compressing it.
+PANEL_WRITE = {**TSV_WRITE, "compression": "gzip"}
 # Quoted empty fields ("") are read as this Unicode noncharacter, which never
 # occurs in interchanged text, and then mapped back to empty text, so an
 # empty value and a null (an unquoted empty field) stay distinct.
@@ -87,12 +90,12 @@ def write_panel(table: DataFrame, path: str, schema: T.StructType, year: int | N
     """
     ordered = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if year is not None:
-        ordered.write.mode("overwrite").options(**TSV_WRITE).csv(f"{path}/{YEAR_FOLDER}={year}")
+        ordered.write.mode("overwrite").options(**PANEL_WRITE).csv(f"{path}/{YEAR_FOLDER}={year}")
         return
     # Each task writes its rows into the folders of their years, without moving them
     # between tasks first: that would cost as much as the aggregate before it.
     whole = ordered.withColumn(YEAR_FOLDER, F.col("t")).write.mode("overwrite")
-    whole.option("partitionOverwriteMode", "static").options(**TSV_WRITE).partitionBy(YEAR_FOLDER).csv(path)
+    whole.option("partitionOverwriteMode", "static").options(**PANEL_WRITE).partitionBy(YEAR_FOLDER).csv(path)
 
 
 def restore_empty_text(df: DataFrame) -> DataFrame:

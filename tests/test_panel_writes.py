@@ -1,6 +1,8 @@
-"""Writing the fact and the panels moves no rows between tasks."""
+"""Writing the fact and the panels moves no rows between tasks, and takes little space."""
 
+import gzip
 import uuid
+from pathlib import Path
 
 from skillpanel.plans import panel_job
 from skillpanel.sources import panel_files
@@ -35,3 +37,16 @@ def test_panels_are_written_where_they_are(spark, scratch):
     assert stages_of(spark, lambda: panel_files.write_panel(table.where("t = 2016"), scratch + "/p", schema, 2016)) == 1
     read = panel_files.read_panel(spark, scratch + "/p", schema)
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_panels_are_written_compressed(spark, scratch):
+    spec = PanelSpec(dims=("firm",))
+    schema = panel_files.panel_schema("skill_counts", spec, {"firm": "string"})
+    table = spark.range(5000).selectExpr("'Employer ' || id % 50 firm", "int(2015 + id % 2) t", "'Skill ' || id s", "id n")
+    for path, rows, year in ((scratch + "/all", table, None), (scratch + "/one", table.where("t = 2016"), 2016)):
+        panel_files.write_panel(rows, path, schema, year)
+        files = [f.read_bytes() for f in Path(path).rglob("part-*")]
+        text = [gzip.decompress(f) for f in files]
+        assert all(x.startswith(b"firm\tt\ts\tn\n") for x in text)
+        assert sum(map(len, files)) < sum(map(len, text)) / 2
+        assert sorted(map(tuple, panel_files.read_panel(spark, path, schema).collect())) == sorted(map(tuple, rows.collect()))
